@@ -10,9 +10,11 @@ batches are scored with it.
 
 from __future__ import annotations
 
+import sys
 from difflib import SequenceMatcher
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -30,3 +32,7 @@ def _ratio_udf(a: pd.Series, b: pd.Series) -> pd.Series:
 def title_ratio(a: Column, b: Column) -> Column:
     """Score ``b`` against ``a``; null when either is null."""
     return F.when(a.isNotNull() & b.isNotNull(), _ratio_udf(F.coalesce(a, F.lit("")), F.coalesce(b, F.lit(""))))
+
+
+# Ship this module's code with each task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

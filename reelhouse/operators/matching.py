@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.similarity import title_ratio
 from reelhouse.functions.text import normalize_title, sorted_words, title_grams
 from reelhouse.operators.setsim import self_similar_pairs, similar_pairs
+from reelhouse.session import cut
 
 SEARCH_MIN_JACCARD = Fraction(1, 2)
 SEARCH_LIMIT = 10
@@ -128,11 +129,12 @@ def score_candidates(candidates: DataFrame, movie_keys: DataFrame) -> DataFrame:
 
 def match_cascade(movie_keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one outcome per movie: ``movie_id, outcome, catalog_id, score``."""
-    keys = movie_keys.select("movie_id", "q_title", "q_year")
-    exact = lookup_exact(keys, catalog)
+    keys = cut(movie_keys.select("movie_id", "q_title", "q_year"))
+    catalog = cut(catalog.select("catalog_id", "title", "year"))
+    exact = cut(lookup_exact(keys, catalog))
     rest1 = keys.join(exact.select("movie_id"), "movie_id", "left_anti")
-    titled = lookup_title(rest1, catalog)
-    rest2 = rest1.join(titled.select("movie_id"), "movie_id", "left_anti")
+    titled = cut(lookup_title(rest1, catalog))
+    rest2 = cut(rest1.join(titled.select("movie_id"), "movie_id", "left_anti"))
 
     titles = catalog.select("catalog_id", F.col("title").alias("_ct"))
     tier2 = (
@@ -146,7 +148,7 @@ def match_cascade(movie_keys: DataFrame, catalog: DataFrame) -> DataFrame:
         )
     )
 
-    scored = score_candidates(search_titles(rest2, catalog), rest2)
+    scored = cut(score_candidates(search_titles(rest2, catalog), rest2))
     best = scored.groupBy("movie_id").agg(
         F.max_by(F.struct("catalog_id", "score"), F.struct("score", -F.col("pos"))).alias("_b")
     )

@@ -16,6 +16,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.session import cut
+
 
 def _prefix(records: DataFrame, key: str, freq: DataFrame, t: Fraction) -> DataFrame:
     """The prefix grams of each record: ``key, gram``."""
@@ -44,11 +46,11 @@ def similar_pairs(
     """
     t = Fraction(threshold)
     num, den = t.numerator, t.denominator
-    lrec = left.select(left_key, "grams").where(F.size("grams") > 0)
-    rrec = right.select(right_key, "grams").where(F.size("grams") > 0)
+    lrec = cut(left.select(left_key, "grams").where(F.size("grams") > 0))
+    rrec = cut(right.select(right_key, "grams").where(F.size("grams") > 0))
 
     grams = lrec.select(F.explode("grams").alias("gram")).unionAll(rrec.select(F.explode("grams").alias("gram")))
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    freq = cut(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
 
     lp = _prefix(lrec, left_key, freq, t)
     rp = _prefix(rrec, right_key, freq, t)

@@ -54,3 +54,13 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A folder no earlier run has used, under the shared root."""
     return f"{shared_root(spark)}/reelhouse/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def cut(df):
+    """Materialise a DataFrame in the shared checkpoint folder and cut its lineage.
+
+    Used where a plan would otherwise repeat a shared subtree many times.
+    The data survives the loss of executors, unlike a cached copy.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
