@@ -253,3 +253,63 @@ SELECT catalog_id_a, catalog_id_b, i / u AS jaccard FROM (
   WHERE len(a.grams) > 0 AND len(b.grams) > 0)
 WHERE 5 * i >= 4 * u""",
 )
+
+# Accepted catalog record per movie: the tier-one hit, else a tier-two hit
+# whose normalised title equals the movie's.
+_ACCEPTED = """
+exact_hit AS (
+  SELECT k.movie_id, min(c.catalog_id) AS catalog_id FROM movie_keys k JOIN title_catalog c
+    ON lower(c.title) = lower(k.q_title) AND (k.q_year IS NULL OR c.year = k.q_year)
+  GROUP BY k.movie_id
+),
+title_hit AS (
+  SELECT m.movie_id, arg_min(c.catalog_id, [CASE WHEN c.norm = m.norm THEN 0 ELSE 1 END, c.catalog_id]) AS catalog_id,
+         bool_or(c.norm = m.norm) AS same_title
+  FROM movie_words m JOIN catalog_words c ON m.words = c.words
+  WHERE m.movie_id NOT IN (SELECT movie_id FROM exact_hit)
+  GROUP BY m.movie_id
+),
+accepted AS (
+  SELECT movie_id, catalog_id FROM exact_hit
+  UNION ALL SELECT movie_id, catalog_id FROM title_hit WHERE same_title
+),
+enriched AS (
+  SELECT a.movie_id, c.director, c.plot, c.box_office
+  FROM accepted a JOIN title_catalog c ON a.catalog_id = c.catalog_id
+)"""
+
+APPLY_ENRICHMENT_SQL = with_ctes(
+    KEPT_MOVIES,
+    MOVIE_ROWS,
+    _CATALOG,
+    _WORDS,
+    _GRAMS,
+    _OUTCOMES,
+    _ACCEPTED,
+    body="""
+SELECT o.movie_id, o.outcome, e.director, e.plot, e.box_office
+FROM outcome o LEFT JOIN enriched e ON o.movie_id = e.movie_id""",
+)
+
+MOVIE_TABLE_SQL_BODY = """
+SELECT p.movie_id, p.title, p.release_year, e.director, e.plot, e.box_office, p.decade
+FROM movie_plain p LEFT JOIN enriched e ON p.movie_id = e.movie_id"""
+
+LOAD_MOVIES_SQL = with_ctes(KEPT_MOVIES, MOVIE_ROWS, _CATALOG, _WORDS, _ACCEPTED, body=MOVIE_TABLE_SQL_BODY)
+
+_MOVIE_TABLE = f"""
+movie AS ({MOVIE_TABLE_SQL_BODY}
+)"""
+
+TOP_DIRECTOR_SQL = with_ctes(
+    KEPT_MOVIES,
+    MOVIE_ROWS,
+    _CATALOG,
+    _WORDS,
+    _ACCEPTED,
+    _MOVIE_TABLE,
+    body="""
+SELECT director, count(*) AS total_movies FROM movie
+WHERE director IS NOT NULL AND director <> ''
+GROUP BY director ORDER BY total_movies DESC, director LIMIT 1""",
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.operators import cleaning, integrity, loading
 from reelhouse.plans.context import Run
+from reelhouse.plans.sql_common import GENRES, KEPT_MOVIES, KEPT_RATINGS, MOVIE_QUARANTINE, RATING_QUARANTINE, with_ctes
 from reelhouse.plans.staging import run_quarantine_movies, run_quarantine_ratings
 from reelhouse.session import new_run_dir
 from reelhouse.sources.review_export import write_review
@@ -261,3 +262,28 @@ def incremental_rating_load(spark: SparkSession, root: str) -> DataFrame:
     run, wh = Run(spark, root), new_warehouse(spark, "incremental")
     load_ratings_by_day(wh, run)
     return wh.read("rating")
+
+
+# -- reference SQL (DuckDB) ---------------------------------------------------
+
+LOAD_USERS_SQL = with_ctes(
+    KEPT_MOVIES, KEPT_RATINGS, body="SELECT DISTINCT user_id, 'User_' || CAST(user_id AS VARCHAR) AS username FROM kept_lines"
+)
+LOAD_GENRES_SQL = with_ctes(KEPT_MOVIES, GENRES, body="SELECT genre_id, genre_name FROM genre")
+LOAD_MOVIE_GENRES_SQL = with_ctes(KEPT_MOVIES, GENRES, body="SELECT movie_id, genre_id FROM movie_genre")
+LOAD_RATINGS_SQL = with_ctes(
+    KEPT_MOVIES,
+    KEPT_RATINGS,
+    body="""
+SELECT row_number() OVER (ORDER BY src_file, src_line) AS rating_id, user_id, movie_id, rating, rating_ts
+FROM kept_lines""",
+)
+LOAD_WAREHOUSE_BATCH_SQL = with_ctes(
+    KEPT_MOVIES,
+    KEPT_RATINGS,
+    MOVIE_QUARANTINE,
+    RATING_QUARANTINE,
+    body="""
+SELECT 'movie' AS table_name, src_file, src_line, reason FROM movie_quarantine
+UNION ALL SELECT 'rating', src_file, src_line, reason FROM rating_quarantine""",
+)
