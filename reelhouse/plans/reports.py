@@ -214,7 +214,7 @@ LATE_ARRIVALS_SQL = with_ctes(
     body="""
 SELECT landed_date, count(*) AS lines, count(*) FILTER (WHERE delay > 86400) AS late_lines,
        CAST(floor(max(delay) / 86400) AS BIGINT) AS max_delay_days
-FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, epoch(landed_at)::BIGINT - ts AS delay
+FROM (SELECT CAST(timezone('UTC', landed_at) AS DATE) AS landed_date, CAST(floor(epoch(landed_at)) AS BIGINT) - ts AS delay
       FROM kept_lines)
 GROUP BY landed_date""",
 )
@@ -262,3 +262,6 @@ FROM (SELECT movie_id, count(*) AS ratings FROM rating GROUP BY movie_id) c
 LEFT JOIN movie_plain m ON m.movie_id = c.movie_id
 ORDER BY c.ratings DESC, c.movie_id LIMIT 20""",
 )
+STREAM_MOVIE_MEANS_SQL = with_ctes(
+    *_BASE, body=f"SELECT movie_id, count(*) AS ratings, {mean_double()} AS avg_rating FROM rating GROUP BY movie_id"
+)

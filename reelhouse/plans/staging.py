@@ -146,3 +146,6 @@ FROM valid_rating_lines v JOIN kept_lines k
   ON v.user_id = k.user_id AND v.movie_id = k.movie_id AND v.ts = k.ts
 WHERE (v.src_file <> k.src_file OR v.src_line <> k.src_line) AND v.rating_value <> k.rating""",
 )
+STREAM_RATING_LOAD_SQL = with_ctes(
+    KEPT_MOVIES, KEPT_RATINGS, body="SELECT user_id, movie_id, rating, rating_ts FROM kept_lines"
+)
