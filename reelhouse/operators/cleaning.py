@@ -176,3 +176,25 @@ def ignored_rating_corrections(ratings: DataFrame, kept_movies: DataFrame, kept:
         F.col("rating_value").alias("ignored_rating"),
     )
 
+
+
+def stamp_load_time(ratings: DataFrame, now) -> DataFrame:
+    """Give lines landed without a time column the load time as rating time.
+
+    Only a missing column is filled; when the column is present, a null time
+    stays null and the line stays invalid.
+    """
+    if "ts" in ratings.columns:
+        return ratings
+    return ratings.withColumn("rating_ts", F.lit(now).cast("timestamp_ntz"))
+
+
+def clean_ratings_at(ratings: DataFrame, kept_movies: DataFrame, now) -> DataFrame:
+    """Kept ratings of lines landed without a time column, stamped with ``now``.
+
+    The conflict key then leaves the first valid line per user and movie.
+    """
+    has_ts = "ts" in ratings.columns
+    valid = stamp_load_time(valid_rating_lines(ratings, kept_movies, require_ts=has_ts), now)
+    first = first_per_key(valid, ["user_id", "movie_id", "rating_ts"], ["rating_value"])
+    return first.select("user_id", "movie_id", F.col("rating_value").alias("rating"), "rating_ts", "src_file", "src_line")
