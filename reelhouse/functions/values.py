@@ -27,8 +27,8 @@ def rating_in_range(r: Column) -> Column:
 
 
 def to_rating(r: Column) -> Column:
-    """The stored rating type, decimal(3,1)."""
-    return rounded_rating(r).cast(RATING_TYPE)
+    """The stored rating type, decimal(3,1); null when it does not fit."""
+    return rounded_rating(r).try_cast(RATING_TYPE)
 
 
 def epoch_to_timestamp_ntz(seconds: Column) -> Column:
