@@ -4,9 +4,13 @@ Prefix filtering (Bayardo, Ma and Srikant, WWW 2007; on MapReduce, Vernica,
 Carey and Li, SIGMOD 2010): order all grams by how many records hold them,
 rarest first. Two sets with Jaccard index at least ``t`` must share a gram
 among the first ``n - ceil(t n) + 1`` grams of each, ``n`` being the set's
-size. So only pairs that meet on a prefix gram are candidates; a length
-filter and the exact index then decide. The threshold is a fraction so that
-``ceil`` and the final test are exact integer arithmetic.
+size. So only pairs that meet on a prefix gram are candidates.
+
+Each emitted pair is pruned where the join emits it, by the length filter
+and the positional filter of PPJoin (Xiao, Wang, Lin and Yu, WWW 2008), on
+integers only; just the survivors are deduplicated and verified with the
+exact overlap. The threshold is a fraction so that every test is exact
+integer arithmetic.
 """
 
 from __future__ import annotations
@@ -16,19 +20,25 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.session import cut
-
 
 def _prefix(records: DataFrame, key: str, freq: DataFrame, t: Fraction) -> DataFrame:
-    """The prefix grams of each record: ``key, gram``."""
+    """One row per record and prefix gram: ``key, gram, pos, n``.
+
+    The record's ``n`` grams are put in global order, rarest first; the
+    prefix is the first ``n - ceil(t n) + 1`` of them and ``pos`` a gram's
+    0-based place in that order.
+    """
     num, den = t.numerator, t.denominator
-    exploded = records.select(key, F.explode("grams").alias("gram"), F.size("grams").alias("n"))
-    ranked = exploded.join(freq, "gram").groupBy(key, "n").agg(
-        F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_ordered")
+    exploded = records.select(key, F.explode("grams").alias("gram"))
+    ordered = exploded.join(freq, "gram").groupBy(key).agg(
+        F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_o")
     )
+    n = F.size("_o")
     # n - ceil(t n) + 1 with t = num / den, in integers.
-    keep = F.col("n") - F.floor((F.col("n") * num + den - 1) / den).cast("int") + 1
-    return ranked.select(key, F.explode(F.slice("_ordered", 1, keep)).alias("_g")).select(key, "_g.gram")
+    keep = n - F.floor((n * num + den - 1) / den).cast("int") + 1
+    return ordered.select(key, n.alias("n"), F.posexplode(F.slice("_o", 1, keep)).alias("pos", "_g")).select(
+        key, "_g.gram", "pos", "n"
+    )
 
 
 def similar_pairs(
@@ -40,30 +50,37 @@ def similar_pairs(
 ) -> DataFrame:
     """All pairs with Jaccard index at least ``threshold``.
 
-    ``left`` has ``left_key, grams`` and ``right`` has ``right_key, grams``;
-    records with no grams take part in no pair. Returns
-    ``left_key, right_key, jaccard``.
+    ``left`` has ``left_key, grams`` and ``right`` has ``right_key, grams``,
+    each ``grams`` a set without repeats; records with no grams take part in
+    no pair. Returns ``left_key, right_key, jaccard``.
     """
     t = Fraction(threshold)
     num, den = t.numerator, t.denominator
-    lrec = cut(left.select(left_key, "grams").where(F.size("grams") > 0))
-    rrec = cut(right.select(right_key, "grams").where(F.size("grams") > 0))
+    lrec = left.select(left_key, "grams").where(F.size("grams") > 0)
+    rrec = right.select(right_key, "grams").where(F.size("grams") > 0)
 
+    # Gram frequencies combine map-side; the table holds one row per distinct gram.
     grams = lrec.select(F.explode("grams").alias("gram")).unionAll(rrec.select(F.explode("grams").alias("gram")))
-    freq = cut(grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df")))
+    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
 
-    lp = _prefix(lrec, left_key, freq, t)
-    rp = _prefix(rrec, right_key, freq, t)
-    cand = lp.join(rp, "gram").select(left_key, right_key).distinct()
+    lp = _prefix(lrec, left_key, freq, t).select(left_key, "gram", F.col("pos").alias("_li"), F.col("n").alias("_nl"))
+    rp = _prefix(rrec, right_key, freq, t).select(right_key, "gram", F.col("pos").alias("_ri"), F.col("n").alias("_nr"))
+    nl, nr = F.col("_nl"), F.col("_nr")
+    # Length filter: t |l| <= |r| <= |l| / t.
+    length_ok = (nr * den >= nl * num) & (nr * num <= nl * den)
+    # Positional filter, checked on every shared prefix gram. At the first one the two sets share,
+    # the overlap is at most 1 + the grams after it on the shorter side, and J >= t needs an
+    # overlap of at least t / (1 + t) * (|l| + |r|); so a pair that passes is kept there.
+    bound = F.least(nl - F.col("_li"), nr - F.col("_ri"))
+    position_ok = bound * (num + den) >= (nl + nr) * num
+    cand = lp.join(rp, "gram").where(length_ok & position_ok).select(left_key, right_key).distinct()
 
     lg = lrec.select(left_key, F.col("grams").alias("_lg"))
     rg = rrec.select(right_key, F.col("grams").alias("_rg"))
     j = cand.join(lg, left_key).join(rg, right_key)
-    nl, nr = F.size("_lg"), F.size("_rg")
-    # Length filter: t |l| <= |r| <= |l| / t.
-    j = j.where((nr * den >= nl * num) & (nr * num <= nl * den))
+    sl, sr = F.size("_lg"), F.size("_rg")
     inter = F.size(F.array_intersect("_lg", "_rg"))
-    j = j.withColumn("_i", inter).withColumn("_u", nl + nr - F.col("_i"))
+    j = j.withColumn("_i", inter).withColumn("_u", sl + sr - F.col("_i"))
     return j.where(F.col("_i") * den >= F.col("_u") * num).select(
         left_key, right_key, (F.col("_i") / F.col("_u")).cast("double").alias("jaccard")
     )
