@@ -130,7 +130,8 @@ def score_candidates(candidates: DataFrame, movie_keys: DataFrame) -> DataFrame:
 def match_cascade(movie_keys: DataFrame, catalog: DataFrame) -> DataFrame:
     """Exactly one outcome per movie: ``movie_id, outcome, catalog_id, score``."""
     keys = cut(movie_keys.select("movie_id", "q_title", "q_year"))
-    catalog = cut(catalog.select("catalog_id", "title", "year"))
+    # A pruned scan is cheaper to read again than a checkpointed copy, so the catalog is not cut.
+    catalog = catalog.select("catalog_id", "title", "year")
     exact = cut(lookup_exact(keys, catalog))
     rest1 = keys.join(exact.select("movie_id"), "movie_id", "left_anti")
     titled = cut(lookup_title(rest1, catalog))
