@@ -1,0 +1,18 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from reelhouse.session import new_run_dir
+
+
+def staged(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written as Parquet and read back.
+
+    Later steps start from the files, so lost executors don't repeat earlier ones,
+    and Spark knows the table's size when it decides whether to broadcast it.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
