@@ -111,29 +111,40 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 class CountTree:
-    """An R-tree over count vectors: boxes hold the largest coordinates and the smallest set size."""
+    """An R-tree over count vectors: boxes hold the largest coordinates and the smallest set size.
 
-    def __init__(self, points: np.ndarray, sizes: np.ndarray):
-        self.points, self.sizes = points, sizes
-        self.nodes: list[tuple[np.ndarray, int, np.ndarray, tuple[int, int] | None]] = []
+    A component with at least half of a box's rows gets a box of its own, so that a group
+    that is connected already is passed over as a whole.
+    """
+
+    def __init__(self, points: np.ndarray, sizes: np.ndarray, parts: np.ndarray):
+        self.points, self.sizes, self.parts = points, sizes, parts
+        self.nodes: list[tuple[np.ndarray, int, int | None, np.ndarray, tuple[int, int] | None]] = []
         self.root = self._build(np.arange(len(points)))
 
     def _build(self, rows: np.ndarray) -> int:
         below = None
+        parts, counts = np.unique(self.parts[rows], return_counts=True)
         if len(rows) > LEAF:
-            widest = int(np.ptp(self.points[rows], axis=0).argmax())
-            rows = rows[np.argsort(self.points[rows, widest], kind="stable")]
-            below = self._build(rows[: len(rows) // 2]), self._build(rows[len(rows) // 2 :])
-        self.nodes.append((self.points[rows].max(axis=0), int(self.sizes[rows].min()), rows, below))
+            own = self.parts[rows] == parts[counts.argmax()]
+            if len(parts) > 1 and 2 * counts.max() >= len(rows):
+                halves = rows[own], rows[~own]
+            else:
+                widest = int(np.ptp(self.points[rows], axis=0).argmax())
+                ordered = rows[np.argsort(self.points[rows, widest], kind="stable")]
+                halves = ordered[: len(rows) // 2], ordered[len(rows) // 2 :]
+            below = self._build(halves[0]), self._build(halves[1])
+        only = int(parts[0]) if len(parts) == 1 else None
+        self.nodes.append((self.points[rows].max(axis=0), int(self.sizes[rows].min()), only, rows, below))
         return len(self.nodes) - 1
 
     def pairs(self, other: CountTree) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Rows of both trees whose overlap can be large enough."""
+        """Rows of both trees whose overlap can be large enough, but for those of one component."""
         todo = [(self.root, other.root)]
         while todo:
             i, j = todo.pop()
-            (high, least, rows, below), (high2, least2, rows2, below2) = self.nodes[i], other.nodes[j]
-            if not _enough(np.minimum(high, high2).sum(), least + least2):
+            (high, least, only, rows, below), (high2, least2, only2, rows2, below2) = self.nodes[i], other.nodes[j]
+            if only is not None and only == only2 or not _enough(np.minimum(high, high2).sum(), least + least2):
                 continue
             if below and (not below2 or len(rows) >= len(rows2)):
                 todo += [(k, j) for k in below]
@@ -158,7 +169,7 @@ def _search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     sides = [np.flatnonzero(~second), np.flatnonzero(second)] if left != right else [np.arange(len(ids))] * 2
     found = [np.zeros((2, 0), np.int64)]
     if all(map(len, sides)):
-        trees = [CountTree(points[s], sizes[s]) for s in sides]
+        trees = [CountTree(points[s], sizes[s], part[s]) for s in sides]
         for a, b in trees[0].pairs(trees[1]):
             a, b = sides[0][a], sides[1][b]
             apart = (part[a] != part[b]) & ((left != right) | (ids[a] < ids[b]))
