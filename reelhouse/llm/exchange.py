@@ -2,7 +2,7 @@
 
 Billions of small postings ``(key, document, note)`` travel as packed arrays: a
 task sorts what it has gathered by target partition and sends one row for each
-partition, so Spark shuffles about nine bytes a posting and the JVM handles few
+partition, so Spark shuffles about ten bytes a posting and the JVM handles few
 rows. A second, smaller shuffle brings the answers together by document.
 
 A key that very many documents hold doesn't meet in one task: a task answers by
@@ -24,7 +24,7 @@ from reelhouse.llm.words import mix
 
 Postings = tuple[np.ndarray, np.ndarray, np.ndarray]
 _PACKED = "part int, answered boolean, keys binary, ids binary, notes binary"
-_TYPES = {"keys": np.uint64, "ids": np.int64, "notes": np.int32}
+_TYPES = {"keys": np.uint64, "ids": np.int64, "notes": np.int32, "numbers": np.int32}
 _HELD = 1 << 20
 
 
@@ -75,24 +75,37 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, begin, np.diff(np.append(begin, len(k)))
 
 
+def _squeezed(x: np.ndarray) -> bytes:
+    """Differences with their bytes sorted by rank: small steps compress to about a byte."""
+    steps = np.diff(x, prepend=x.dtype.type(0))
+    return steps.view(np.uint8).reshape(-1, x.itemsize).T.tobytes()
+
+
+def _restored(data: pa.Buffer, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    steps = np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(size, -1).T).view(kind)
+    return np.cumsum(steps.ravel(), dtype=kind)
+
+
 def _scatter(part: np.ndarray, answered: bool, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
     order = np.argsort(part, kind="stable")
     targets, begin = np.unique(part[order], return_index=True)
     cuts = np.append(begin, len(order))
     arrays = [pa.array(targets, pa.int32()), pa.array(np.full(len(targets), answered))]
-    for values in columns.values():
-        v = values[order]
-        arrays.append(pa.array([v[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()))
+    for name, values in columns.items():
+        v, pack = values[order], np.ndarray.tobytes if name == "keys" else _squeezed
+        arrays.append(pa.array([pack(v[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, ["part", "answered", *columns])
 
 
 def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> dict[bool, list[np.ndarray]]:
-    got: dict[bool, list[list[np.ndarray]]] = {k: [[np.zeros(0, _TYPES.get(n, np.int32))] for n in names] for k in (False, True)}
+    got: dict[bool, list[list[np.ndarray]]] = {k: [[np.zeros(0, _TYPES[n])] for n in names] for k in (False, True)}
     for b in batches:
         flags = b.column("answered").to_pylist()
         for values, n in enumerate(names):
             for flag, x in zip(flags, b.column(n)):
-                got[flag][values].append(np.frombuffer(x.as_buffer(), _TYPES.get(n, np.int32)))
+                data = x.as_buffer()
+                got[flag][values].append(np.frombuffer(data, _TYPES[n]) if n == "keys" else _restored(data, _TYPES[n]))
     return {k: [np.concatenate(x) for x in v] for k, v in got.items()}
 
 
@@ -112,7 +125,7 @@ def answers(
             p = tuple(np.concatenate(x) for x in zip(*held))
             for rows, answered in zip(rule.early(p), (False, True)):
                 if len(rows):
-                    keys, ids, notes = (x[rows] for x in p)
+                    keys, ids, notes = (x[np.sort(rows)] for x in p)
                     by = mix(ids.view(np.uint64)) if answered else keys
                     yield _scatter(((by >> np.uint64(32)) % np.uint64(parts)).astype(np.int32), answered, {"keys": keys, "ids": ids, "notes": notes})
 
@@ -134,6 +147,8 @@ def answers(
         keys, ids, notes = (np.concatenate([a[rows], b]) for a, b in zip(got[False], known))
         numbers = np.concatenate([numbers, np.full(len(known[0]), rule.most, np.int32)])
         if len(keys):
+            order = np.argsort(ids, kind="stable")
+            keys, ids, notes, numbers = (x[order] for x in (keys, ids, notes, numbers))
             part = ((mix(ids.view(np.uint64)) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
             yield _scatter(part, True, {"keys": keys, "ids": ids, "notes": notes, "numbers": numbers})
 

@@ -60,9 +60,8 @@ def _postings(batch: pa.RecordBatch) -> Iterator[Postings]:
     for b in pieces([batch], "text"):
         ids = b.column("doc_id")
         text, hashes = shingle_sets(Words(b.column("text"), lower=True))
-        sizes = np.bincount(text, minlength=b.num_rows)
         known = np.asarray(ids.is_valid())[text]
-        yield hashes[known], np.asarray(ids.fill_null(0))[text][known], sizes[text][known].astype(np.int32)
+        yield hashes[known], np.asarray(ids.fill_null(0))[text][known], np.zeros(int(known.sum()), np.int32)
 
 
 def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,9 +79,9 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The sorted set, count vector and rarest shingles of each document."""
     for b in batches:
         rows = []
-        for key, number, note in zip(b.column("keys"), b.column("numbers"), b.column("notes")):
+        for key, number, n in zip(b.column("keys"), b.column("numbers"), b.column("n").to_pylist()):
             keys, at = np.unique(np.frombuffer(key.as_buffer(), _U), return_index=True)
-            numbers, n = np.frombuffer(number.as_buffer(), np.int32)[at], int(np.frombuffer(note.as_buffer(), np.int32)[0])
+            numbers = np.frombuffer(number.as_buffer(), np.int32)[at]
             needed = -(-n * PERCENT // 100)
             rare = max(0, len(keys) - needed + 1)  # shingles of this document alone come before all others
             first = keys[np.lexsort((keys, numbers))[:rare]]
@@ -205,7 +204,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = every.where("n > 0 and doc_id is not null").groupBy("p", "q", "n").agg(F.min("doc_id").alias("id"))
     shared = answers(docs, _postings, Frequency(64))
     sets = cut(
-        shared.join(copies.select("id"), "id", "left_semi").mapInArrow(_points, "id long, n long, keys binary, point binary, rare array<long>").where("size(rare) > 0")
+        shared.join(copies.select("id", "n"), "id").mapInArrow(_points, "id long, n long, keys binary, point binary, rare array<long>").where("size(rare) > 0")
     )
     rare = sets.select("id", F.explode("rare").alias("key"))
     pivots = rare.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("rows")).where("rows > 1")
