@@ -25,15 +25,19 @@ class Layout:
     turns: str
 
 
+def _exchange(question: str, answer: str) -> str:
+    return f"array(struct('user' as role, {question} as text), struct('assistant' as role, {answer} as text))"
+
+
 _NAMES = "case m.from when 'human' then 'user' when 'gpt' then 'assistant' else m.from end"
 LAYOUTS = (
     Layout(("turns.role", "turns.text"), "transform(turns, m -> struct(m.role, m.text))"),
     Layout(("messages.content", "messages.role"), "transform(messages, m -> struct(m.role, m.content))"),
     Layout(("conversations.from", "conversations.value"), f"transform(conversations, m -> struct({_NAMES}, m.value))"),
-    Layout(("prompt", "response"), "array(struct('user', prompt), struct('assistant', response))"),
-    Layout(("completion", "prompt"), "array(struct('user', prompt), struct('assistant', completion))"),
-    Layout(("instruction", "output"), "array(struct('user', instruction), struct('assistant', output))"),
-    Layout(("input", "instruction", "output"), "array(struct('user', concat(instruction, '\\n', input)), struct('assistant', output))"),
+    Layout(("prompt", "response"), _exchange("prompt", "response")),
+    Layout(("completion", "prompt"), _exchange("prompt", "completion")),
+    Layout(("instruction", "output"), _exchange("instruction", "output")),
+    Layout(("input", "instruction", "output"), _exchange("concat(instruction, '\\n', input)", "output")),
 )
 
 

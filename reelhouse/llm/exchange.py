@@ -2,7 +2,7 @@
 
 Billions of small postings ``(key, document, note)`` travel as packed arrays: a
 task sorts what it has gathered by target partition and sends one row for each
-partition, so Spark shuffles about ten bytes a posting and the JVM handles few
+partition, so Spark shuffles under ten bytes a posting and the JVM handles few
 rows. A second, smaller shuffle brings the answers together by document.
 
 A key that very many documents hold doesn't meet in one task: a task answers by
@@ -32,10 +32,13 @@ class Frequency:
     """Answers each posting whose key at least two documents hold with their number.
 
     Numbers stop at ``most``: a larger number would be ``most`` for every document.
-    A document posts a key once. Its own note (any integer) comes back in ``notes``,
-    the number in ``numbers``.
+    A document posts a key once. Keys are cut to 48 bits to travel lighter, so a chance
+    match can make a number too large: it must only decide what is compared later. The
+    document's own note (any integer) comes back in ``notes``, the number in ``numbers``.
     """
 
+    key_bytes = 6
+
     def __init__(self, most: int):
         self.most = most
 
@@ -54,6 +57,7 @@ class Frequency:
 class HeldEarlier:
     """Answers each posting whose key a document with a smaller id holds too."""
 
+    key_bytes = 8
     most = 1
 
     def early(self, p: Postings) -> tuple[np.ndarray, np.ndarray]:
@@ -75,6 +79,11 @@ def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return order, begin, np.diff(np.append(begin, len(k)))
 
 
+def cut_keys(keys: np.ndarray, rule: Frequency | HeldEarlier) -> np.ndarray:
+    """The keys as they come back in the answers of ``rule``."""
+    return keys & np.uint64((1 << 8 * rule.key_bytes) - 1)
+
+
 def _squeezed(x: np.ndarray) -> bytes:
     """Differences with their bytes sorted by rank: small steps compress to about a byte."""
     steps = np.diff(x, prepend=x.dtype.type(0))
@@ -87,25 +96,34 @@ def _restored(data: pa.Buffer, kind: type) -> np.ndarray:
     return np.cumsum(steps.ravel(), dtype=kind)
 
 
-def _scatter(part: np.ndarray, answered: bool, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def _scatter(part: np.ndarray, answered: bool, columns: dict[str, np.ndarray], key_bytes: int) -> pa.RecordBatch:
     order = np.argsort(part, kind="stable")
     targets, begin = np.unique(part[order], return_index=True)
     cuts = np.append(begin, len(order))
     arrays = [pa.array(targets, pa.int32()), pa.array(np.full(len(targets), answered))]
     for name, values in columns.items():
-        v, pack = values[order], np.ndarray.tobytes if name == "keys" else _squeezed
+        v = values[order]
+        if name == "keys":
+            v = v.view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+        pack = np.ndarray.tobytes if name == "keys" else _squeezed
         arrays.append(pa.array([pack(v[a:b]) for a, b in zip(cuts, cuts[1:])], pa.binary()))
     return pa.RecordBatch.from_arrays(arrays, ["part", "answered", *columns])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch], names: list[str]) -> dict[bool, list[np.ndarray]]:
+def _whole_keys(data: pa.Buffer, key_bytes: int) -> np.ndarray:
+    keys = np.zeros((len(data) // key_bytes, 8), np.uint8)
+    keys[:, :key_bytes] = np.frombuffer(data, np.uint8).reshape(-1, key_bytes)
+    return keys.view(np.uint64).ravel()
+
+
+def _gathered(batches: Iterator[pa.RecordBatch], names: list[str], key_bytes: int) -> dict[bool, list[np.ndarray]]:
     got: dict[bool, list[list[np.ndarray]]] = {k: [[np.zeros(0, _TYPES[n])] for n in names] for k in (False, True)}
     for b in batches:
         flags = b.column("answered").to_pylist()
         for values, n in enumerate(names):
             for flag, x in zip(flags, b.column(n)):
                 data = x.as_buffer()
-                got[flag][values].append(np.frombuffer(data, _TYPES[n]) if n == "keys" else _restored(data, _TYPES[n]))
+                got[flag][values].append(_whole_keys(data, key_bytes) if n == "keys" else _restored(data, _TYPES[n]))
     return {k: [np.concatenate(x) for x in v] for k, v in got.items()}
 
 
@@ -123,11 +141,12 @@ def answers(
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def packed() -> Iterator[pa.RecordBatch]:
             p = tuple(np.concatenate(x) for x in zip(*held))
+            p = cut_keys(p[0], rule), *p[1:]
             for rows, answered in zip(rule.early(p), (False, True)):
                 if len(rows):
                     keys, ids, notes = (x[np.sort(rows)] for x in p)
                     by = mix(ids.view(np.uint64)) if answered else keys
-                    yield _scatter(((by >> np.uint64(32)) % np.uint64(parts)).astype(np.int32), answered, {"keys": keys, "ids": ids, "notes": notes})
+                    yield _scatter(((by >> np.uint64(16)) % np.uint64(parts)).astype(np.int32), answered, {"keys": keys, "ids": ids, "notes": notes}, rule.key_bytes)
 
         held, n = [], 0
         for b in batches:
@@ -141,7 +160,7 @@ def answers(
             yield from packed()
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        got = _gathered(batches, ["keys", "ids", "notes"])
+        got = _gathered(batches, ["keys", "ids", "notes"], rule.key_bytes)
         rows, numbers = rule.final(got[False])
         known = got[True]
         keys, ids, notes = (np.concatenate([a[rows], b]) for a, b in zip(got[False], known))
@@ -150,10 +169,10 @@ def answers(
             order = np.argsort(ids, kind="stable")
             keys, ids, notes, numbers = (x[order] for x in (keys, ids, notes, numbers))
             part = ((mix(ids.view(np.uint64)) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
-            yield _scatter(part, True, {"keys": keys, "ids": ids, "notes": notes, "numbers": numbers})
+            yield _scatter(part, True, {"keys": keys, "ids": ids, "notes": notes, "numbers": numbers}, rule.key_bytes)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, ids, notes, numbers = _gathered(batches, ["keys", "ids", "notes", "numbers"])[True]
+        keys, ids, notes, numbers = _gathered(batches, ["keys", "ids", "notes", "numbers"], rule.key_bytes)[True]
         order, begin, length = _runs(ids)
         step = 1000
         for i in range(0, len(begin), step):

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelhouse.llm.exchange import Frequency, HeldEarlier, Postings, answers
+from reelhouse.llm.exchange import Frequency, HeldEarlier, Postings, answers, cut_keys
 from reelhouse.llm.stage import staged
 from reelhouse.llm.words import Words, mix, pieces, sequence_hash
 
@@ -109,7 +109,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
         for b in pieces(batches, "text"):
             words = Words(b.column("text"))
             hashes, begin, end = landmarks(words, window)
-            text = _text_of(words, begin)
+            hashes, text = cut_keys(hashes, several), _text_of(words, begin)
             starts = []
             bounds = np.searchsorted(text, np.arange(b.num_rows + 1))
             for i, shared in enumerate(b.column("keys")):
@@ -154,9 +154,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, with_text: bool = Fals
             names += ["text", "starts"]
         return pa.RecordBatch.from_arrays([b.column("doc_id"), *columns], names)
 
+    several = Frequency(2)
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     result = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept string"
-    shared = answers(docs, marks, Frequency(2)).select(F.col("id").alias("doc_id"), "keys")
+    shared = answers(docs, marks, several).select(F.col("id").alias("doc_id"), "keys")
     first = staged(docs.join(shared, "doc_id", "left").mapInArrow(likely, result + ", text string, starts binary"), "likely-repeats")
     open_ = first.where("text is not null")
     found = answers(open_.select("doc_id", "text", "starts"), compared, HeldEarlier()).select(F.col("id").alias("doc_id"), "notes")
