@@ -138,10 +138,20 @@ def valid_rating_lines(ratings: DataFrame, kept_movies: DataFrame, require_ts: b
 
 
 def clean_ratings(ratings: DataFrame, kept_movies: DataFrame) -> DataFrame:
-    """The first valid line per (user, movie, second), with ``ts`` and ``landed_at``."""
-    valid = valid_rating_lines(ratings, kept_movies)
+    """The first valid line per (user, movie, second), with ``ts`` and ``landed_at``.
+
+    Lines are deduplicated on the whole key before their movie is looked up. A key's lines
+    share one movie, so the result is the same, but a movie with very many ratings is
+    spread over all tasks.
+    """
+    rules = [r for r in rating_rules() if r[0] != "unknown_movie"]
+    valid = (
+        ratings.where(~_any_broken(rules))
+        .withColumn("rating_value", to_rating(F.col("rating")))
+        .withColumn("rating_ts", epoch_to_timestamp_ntz(F.col("ts")))
+    )
     first = first_per_key(valid, ["user_id", "movie_id", "rating_ts"], ["rating_value", "ts", "landed_at"])
-    return first.select(
+    return first.join(kept_movies.select("movie_id"), "movie_id", "left_semi").select(
         "user_id",
         "movie_id",
         F.col("rating_value").alias("rating"),

@@ -64,12 +64,14 @@ def key_violations(tables: dict[str, DataFrame]) -> DataFrame:
             .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"), key_text(key).alias("key_text"), "rows")
         )
         parts.append(dup)
-    for child, col, parent in REFERENCES:
-        parent_keys = tables[parent].select(F.col(ROW_KEYS[parent][0]).alias(col)).distinct()
+    for child in dict.fromkeys(r[0] for r in REFERENCES):
+        rows, missing = tables[child], F.lit(False)
+        for _, col, parent in (r for r in REFERENCES if r[0] == child):
+            known = tables[parent].select(F.col(ROW_KEYS[parent][0]).alias(col)).distinct().withColumn(f"_{parent}", F.lit(True))
+            rows = rows.join(known, col, "left")
+            missing = missing | (F.col(col).isNotNull() & F.col(f"_{parent}").isNull())
         orphans = (
-            tables[child]
-            .where(F.col(col).isNotNull())
-            .join(parent_keys, col, "left_anti")
+            rows.where(missing)
             .groupBy(key_text(ROW_KEYS[child]).alias("key_text"))
             .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(child).alias("table_name"), F.lit("orphan").alias("rule"), "key_text", "rows")

@@ -226,7 +226,7 @@ def rerated_pairs(rating: DataFrame) -> DataFrame:
 
 
 def unrated_movies(movie: DataFrame, rating: DataFrame) -> DataFrame:
-    rated = rating.select("movie_id")
+    rated = rating.select("movie_id").distinct()  # one row per movie, so a hot movie is not one large partition
     return movie.join(rated, "movie_id", "left_anti").select("movie_id", "title", "release_year")
 
 

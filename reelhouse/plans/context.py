@@ -1,8 +1,8 @@
 """The lazily built stages of one warehouse run over a folder of landed tables.
 
 Each property is a DataFrame plan built once per run and shared by the
-reports, so Spark can reuse the shuffles they have in common. Nothing is
-computed until a result is written or collected.
+reports. Kept ratings, matching outcomes and genre ids are computed when they are
+first asked for; everything else waits until a result is written or collected.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.operators import cleaning, loading, matching, transform
+from reelhouse.session import staged
 from reelhouse.sources.landed import read_landed
 
 
@@ -50,8 +51,8 @@ class Run:
 
     @cached_property
     def kept_lines(self) -> DataFrame:
-        """Kept rating lines with source position, ``ts`` and ``landed_at``."""
-        return cleaning.clean_ratings(self.ratings, self.kept_movies)
+        """Kept rating lines with source position, ``ts`` and ``landed_at``, written once for all later steps."""
+        return staged(cleaning.clean_ratings(self.ratings, self.kept_movies), "kept-ratings")
 
     @cached_property
     def rating(self) -> DataFrame:

@@ -101,7 +101,7 @@ def catalog_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 def _norm(expr: str) -> str:
-    return strip(f"translate(lower({expr}), ',''' || ':-.', '')")
+    return strip(f"translate(lower({expr}), ','':-.', '')")
 
 
 _CATALOG = f"""

@@ -15,14 +15,18 @@ from pyspark.sql import SparkSession
 _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 
-def build_session(app: str = "reelhouse", master: str | None = None, shuffle_partitions: int = 8) -> SparkSession:
-    """A session with the settings the jobs rely on (UTC, ANSI, AQE)."""
+def build_session(app: str = "reelhouse", master: str | None = None, shuffle_partitions: int | None = None) -> SparkSession:
+    """A session with the settings the jobs rely on (UTC, ANSI, AQE).
+
+    The cluster's number of shuffle partitions holds unless one is given.
+    """
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
+    if shuffle_partitions:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-        .config("spark.sql.session.timeZone", "UTC")
+        builder.config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -64,3 +68,14 @@ def cut(df):
     """
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def staged(df, label: str):
+    """``df`` written as Parquet in the shared folder and read back.
+
+    Later steps start from the files, so lost executors don't repeat earlier ones,
+    an aggregation doesn't inherit a skewed partitioning, and Spark knows the size.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

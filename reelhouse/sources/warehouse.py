@@ -45,16 +45,14 @@ class Warehouse:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
-    def _versions(self, table: str) -> list[int]:
+    def _numbers(self, table: str) -> dict[int, bool]:
+        """Version numbers in use, and whether each version is complete."""
         fs, p = self._fs_path(f"{self.root}/{table}")
-        if not fs.exists(p):
-            return []
-        out = []
-        for status in fs.listStatus(p):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
-                out.append(int(name[2:]))
-        return sorted(out)
+        found = [s.getPath() for s in fs.listStatus(p)] if fs.exists(p) else []
+        return {int(f.getName()[2:]): fs.exists(f.suffix("/_SUCCESS")) for f in found if f.getName().startswith("v=")}
+
+    def _versions(self, table: str) -> list[int]:
+        return sorted(n for n, complete in self._numbers(table).items() if complete)
 
     def _path(self, table: str, version: int) -> str:
         return f"{self.root}/{table}/v={version:06d}"
@@ -87,8 +85,7 @@ class Warehouse:
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the whole new content of a table as its next version."""
-        versions = self._versions(table)
-        nxt = (versions[-1] + 1) if versions else 1
+        nxt = max(self._numbers(table), default=0) + 1  # also past versions that a crash left unfinished
         # Materialise before writing: the new version may be computed from
         # the current one, which stays readable until the write commits.
         self._conform(table, df).write.mode("errorifexists").parquet(self._path(table, nxt))
