@@ -168,7 +168,7 @@ def answers(
         if len(keys):
             order = np.argsort(ids, kind="stable")
             keys, ids, notes, numbers = (x[order] for x in (keys, ids, notes, numbers))
-            part = ((mix(ids.view(np.uint64)) >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+            part = ((mix(ids.view(np.uint64)) >> np.uint64(32)) % np.uint64(max(1, parts // 2))).astype(np.int32)  # answers are fewer
             yield _scatter(part, True, {"keys": keys, "ids": ids, "notes": notes, "numbers": numbers}, rule.key_bytes)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,7 +25,8 @@ from reelhouse.llm.words import Words, pieces
 
 WINDOWS = 32
 MERGED_TOGETHER = 32
-_CACHED_WORDS = 1_500_000
+_CACHED_WORDS = 1_000_000
+_AT_ONCE = 10_000
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
 
@@ -50,12 +51,16 @@ class WordTokenizer:
         self.known, self.begin, self.length, self.pool = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint32)
 
     def _learn(self, words: Words, hashes: np.ndarray, at: np.ndarray) -> None:
-        data = words.data.tobytes()
-        texts = [data[s:e].decode() for s, e in zip(words.starts[at].tolist(), words.ends[at].tolist())]
-        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        length = np.fromiter(map(len, ids), np.int64, len(ids))
+        data, found, lengths = words.data.tobytes(), [self.pool], []
+        for k in range(0, len(at), _AT_ONCE):
+            some = at[k : k + _AT_ONCE]
+            texts = [data[s:e].decode() for s, e in zip(words.starts[some].tolist(), words.ends[some].tolist())]
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+            lengths.append(np.fromiter(map(len, ids), np.int64, len(ids)))
+            found.append(np.fromiter((i for x in ids for i in x), np.uint32, int(lengths[-1].sum())))
+        length = np.concatenate(lengths)
         begin = len(self.pool) + np.cumsum(length) - length
-        self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(length.sum()))])
+        self.pool = np.concatenate(found)
         known = np.concatenate([self.known, hashes])
         order = np.argsort(known, kind="stable")
         self.known, self.begin, self.length = known[order], np.append(self.begin, begin)[order], np.append(self.length, length)[order]
@@ -155,7 +160,7 @@ def pack(docs: DataFrame, tokenizer: str, size: int = 4096, end_id: int = 2, win
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         packer, done = Packer(size, windows, part << 32), []
-        for b in pieces(batches, "text", 16 << 20):
+        for b in pieces(batches, "text", 4 << 20):
             ids, first = _tokenizer(tokenizer).encode(b.column("text"))
             for doc_id, lo, hi in zip(b.column("doc_id").to_pylist(), first.tolist(), first[1:].tolist()):
                 own = np.append(ids[lo:hi], np.uint32(end_id)).astype("<u4")
