@@ -1,24 +1,26 @@
 """Continuous loads with Structured Streaming.
 
-Every stream reads landed files with ``readStream`` and hands each
-micro-batch to ``foreachBatch``, which merges it into stored tables with the
-same rules as the batch jobs: validate, quarantine, keep the first line per
-key, insert only keys not stored yet. A micro-batch may be replayed after a
-failure, so every merge is idempotent (anti joins against what is stored).
-Stream progress lives in a checkpoint folder, so a stopped stream restarts
-without losing or repeating lines.
+Every stream reads landed files with ``readStream`` and hands each micro-batch
+to ``foreachBatch``, which merges it into stored tables with the same rules as
+the batch jobs: validate, quarantine, keep the first line per key.
+
+A micro-batch may be replayed after a stop at any point. Lines are therefore
+stored with the number of their batch, and sums are derived from the lines that
+a batch has stored, whether in this attempt or an earlier one. Every change is
+added once for its batch number. Files may also land out of order: a line is
+stored if its key is new or was only seen further on in the source, and readers
+take the first line of each key. A store belongs to one checkpoint folder.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelhouse.functions.values import tenths
-from reelhouse.operators import cleaning, loading, lookups, matching, transform
+from reelhouse.operators import budget, cleaning, loading, lookups, matching, transform
 from reelhouse.sources.landed import LANDED_TABLES, conform
 from reelhouse.sources.warehouse import TABLE_SCHEMAS, Warehouse
 
@@ -30,14 +32,14 @@ STREAM_TABLES = {
     "quarantine_movie": "src_file string, src_line bigint, movie_id bigint, title string, reason string",
     "staged_rating": (
         "user_id bigint, movie_id bigint, rating decimal(3,1), rating_ts timestamp_ntz, "
-        "src_file string, src_line bigint, ts bigint, landed_at timestamp"
+        "src_file string, src_line bigint, ts bigint, landed_at timestamp, "
+        "old_rating decimal(3,1), old_landed_at timestamp, batch bigint"
     ),
     "quarantine_rating": "src_file string, src_line bigint, user_id bigint, movie_id bigint, rating double, reason string",
-    "movie_means": "movie_id bigint, n bigint, s10 bigint",
-    "window_open": "window_day bigint, counted bigint, s10 bigint, dropped bigint",
-    "window_final": "window_day bigint, counted bigint, s10 bigint, dropped bigint",
-    "window_after": "window_day bigint, counted bigint, s10 bigint, dropped bigint",
-    "watermark": "landed_s bigint",
+    "movie_means": "movie_id bigint, n bigint, s10 bigint, batch bigint",
+    "window_open": "window_day bigint, counted bigint, s10 bigint, dropped bigint, landed_s bigint, batch bigint",
+    "window_final": "window_day bigint, counted bigint, s10 bigint, dropped bigint, batch bigint",
+    "window_after": "window_day bigint, counted bigint, s10 bigint, dropped bigint, batch bigint",
     "review": "movie_id bigint, csv_title string, suggested_match string, year string, score double, outcome string",
     "candidates": (
         "request_id bigint, kind string, q_title string, q_year string, pos int, title string, "
@@ -72,27 +74,36 @@ def run_stream(stream: DataFrame, handle: Callable[[DataFrame, int], None], chec
     q.awaitTermination()
 
 
-def _materialize(wh: Warehouse, df: DataFrame, label: str) -> DataFrame:
-    """Write a batch's rows once, before the tables they were computed from change."""
-    path = f"{wh.root}/_batches/{label}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(path)
-    return wh.spark.read.parquet(path)
-
-
 def _append_new(wh: Warehouse, table: str, rows: DataFrame, key: list[str]) -> None:
     wh.append(table, loading.new_rows(rows, wh.read(table), key))
 
 
+def _first_lines(lines: DataFrame, key: list[str]) -> DataFrame:
+    """The first line of each key in source order."""
+    rest = [c for c in lines.columns if c not in key]
+    first = F.min_by(F.struct(*rest), F.struct("src_file", "src_line")).alias("_first")
+    return lines.groupBy(*key).agg(first).select(*key, "_first.*").select(lines.columns)
+
+
+def _ahead_of_stored(lines: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
+    """Lines whose key isn't stored, or only from further on in the source."""
+    known = stored.withColumn("_at", F.struct("src_file", "src_line")).drop("src_file", "src_line")
+    return lines.join(known, key, "left").where("_at is null or struct(src_file, src_line) < _at").drop("_at")
+
+
 # -- movies -------------------------------------------------------------------
 
-def merge_movie_batch(wh: Warehouse, batch: DataFrame) -> DataFrame:
-    """Quarantine bad lines and store ids seen for the first time; returns the new movies."""
+def staged_movies(wh: Warehouse) -> DataFrame:
+    """The first valid line of each movie among all that have landed."""
+    return _first_lines(wh.read("staged_movie"), ["movie_id"])
+
+
+def merge_movie_batch(wh: Warehouse, batch: DataFrame) -> None:
+    """Quarantine bad lines and store the first valid line of each id."""
     batch = conform(batch, LANDED_TABLES["movies"])
     _append_new(wh, "quarantine_movie", cleaning.quarantine_movies(batch), ["src_file", "src_line", "reason"])
-    fresh = loading.new_rows(cleaning.clean_movies(batch), wh.read("staged_movie"), ["movie_id"])
-    new = _materialize(wh, fresh, "movies")
-    wh.append("staged_movie", new)
-    return new
+    stored = staged_movies(wh).select("movie_id", "src_file", "src_line")
+    wh.append("staged_movie", _ahead_of_stored(cleaning.clean_movies(batch), stored, ["movie_id"]))
 
 
 def movie_load_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
@@ -107,12 +118,12 @@ def movie_matching_handler(wh: Warehouse, catalog: DataFrame) -> Callable[[DataF
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge_movie_batch(wh, batch)
-        todo = wh.read("staged_movie").join(wh.read("match_state").select("movie_id"), "movie_id", "left_anti")
-        keys = transform.with_lookup_keys(todo)
-        outcomes = matching.match_cascade(keys, catalog)
-        wh.append("match_state", outcomes.withColumn("run", F.lit(int(epoch_id) + 1)))
-        state = wh.read("match_state")
-        review = matching.review_queue(state.join(todo.select("movie_id"), "movie_id", "left_semi"), keys, catalog)
+        keys = transform.with_lookup_keys(staged_movies(wh))
+        outcomes = matching.match_cascade(budget.pending(keys, wh.read("match_state")), catalog)
+        run = int(epoch_id) + 1
+        wh.append("match_state", outcomes.withColumn("run", F.lit(run)))
+        matched = wh.read("match_state").where(F.col("run") == run)
+        review = matching.review_queue(matched, keys.join(matched.select("movie_id"), "movie_id", "left_semi"), catalog)
         _append_new(wh, "review", review, ["movie_id"])
 
     return handle
@@ -120,95 +131,114 @@ def movie_matching_handler(wh: Warehouse, catalog: DataFrame) -> Callable[[DataF
 
 # -- ratings ------------------------------------------------------------------
 
-def merge_rating_batch(wh: Warehouse, batch: DataFrame, kept_movies: DataFrame) -> DataFrame:
-    """Quarantine bad lines, store keys seen for the first time; returns the new rows."""
+RATING_KEY = ["user_id", "movie_id", "rating_ts"]
+
+
+def staged_ratings(wh: Warehouse) -> DataFrame:
+    """The first valid line of each rating among all that have landed."""
+    return _first_lines(wh.read("staged_rating"), RATING_KEY)
+
+
+def merge_rating_batch(wh: Warehouse, batch: DataFrame, kept_movies: DataFrame, number: int) -> DataFrame:
+    """Quarantine bad lines and store first lines; returns all that batch ``number`` has stored.
+
+    ``old_rating`` and ``old_landed_at`` are those of the line that a stored one takes the place of.
+    """
     batch = conform(batch, LANDED_TABLES["ratings"])
     _append_new(
         wh, "quarantine_rating", cleaning.quarantine_ratings(batch, kept_movies), ["src_file", "src_line", "reason"]
     )
-    key = ["user_id", "movie_id", "rating_ts"]
-    fresh = loading.new_rows(cleaning.clean_ratings(batch, kept_movies), wh.read("staged_rating"), key)
-    new = _materialize(wh, fresh, "ratings")
-    wh.append("staged_rating", new)
-    return new
-
-
-def add_movie_means(wh: Warehouse, new: DataFrame) -> None:
-    """Fold new kept rows into the running count and sum per movie."""
-    inc = new.groupBy("movie_id").agg(F.count(F.lit(1)).alias("n"), F.sum(tenths(F.col("rating"))).alias("s10"))
-    merged = (
-        wh.read("movie_means")
-        .unionByName(inc)
-        .groupBy("movie_id")
-        .agg(F.sum("n").alias("n"), F.sum("s10").alias("s10"))
+    stored = staged_ratings(wh).select(
+        *RATING_KEY, "src_file", "src_line", F.col("rating").alias("old_rating"), F.col("landed_at").alias("old_landed_at")
     )
-    wh.replace("movie_means", merged)
+    fresh = _ahead_of_stored(cleaning.clean_ratings(batch, kept_movies), stored, RATING_KEY)
+    wh.append("staged_rating", fresh.withColumn("batch", F.lit(number)))
+    return wh.read("staged_rating").where(F.col("batch") == number)
 
 
-def add_daily_windows(wh: Warehouse, new: DataFrame, lateness_days: int = LATENESS_DAYS) -> None:
-    """Fold new kept rows into daily event-time windows of the rating time.
+def _changes(new: DataFrame) -> DataFrame:
+    """A stored line counts once more (``n`` = 1), the line that it takes the place of once less."""
+    plus = new.select("movie_id", "ts", "landed_at", F.lit(1).alias("n"), tenths(F.col("rating")).alias("t"))
+    minus = new.where("old_rating is not null").select(
+        "movie_id", "ts", F.col("old_landed_at").alias("landed_at"), F.lit(-1).alias("n"), (-tenths(F.col("old_rating"))).alias("t")
+    )
+    return plus.unionByName(minus)
+
+
+def add_movie_means(wh: Warehouse, new: DataFrame, number: int) -> None:
+    """Add the count and sum per movie of what batch ``number`` stored."""
+    inc = _changes(new).groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("t").alias("s10"))
+    _append_new(wh, "movie_means", inc.withColumn("batch", F.lit(number).cast("long")), ["movie_id", "batch"])
+
+
+def movie_means(wh: Warehouse) -> DataFrame:
+    """Count ``n`` and sum ``s10`` (in tenths of a star) of kept ratings per movie."""
+    return wh.read("movie_means").groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("s10").alias("s10"))
+
+
+def _window_sums(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_day").agg(*[F.sum(c).alias(c) for c in ("counted", "s10", "dropped")])
+
+
+def add_daily_windows(wh: Warehouse, new: DataFrame, number: int, lateness_days: int = LATENESS_DAYS) -> None:
+    """Fold what batch ``number`` stored into daily event-time windows of the rating time.
 
     A row counts in its window when it landed no later than seven days after
-    the window's end, else it is counted apart as dropped. Lines arrive in
-    landing order, so once the latest landing time passes a window's end by
-    seven days no row can count in it any more: the window is emitted to
+    the window's end, else it is counted apart as dropped. Once the latest
+    landing time passes a window's end by seven days, the window is emitted to
     ``window_final`` and leaves the open state, which therefore spans about
     eight days of windows. Rows that still reach an emitted window (late
     drops, or lines out of landing order) go to ``window_after``, so no row
     is ever lost.
+
+    The open state is replaced last and as a whole. Its row without a day holds
+    the latest landing time and the last batch that was folded in, so a replayed
+    batch either starts from the same state again or has nothing left to do.
     """
+    state = wh.read("window_open")
+    last = state.where("window_day is null").select("landed_s", "batch").first()
+    if last and last.batch >= number:
+        return
     day = F.floor(F.col("ts") / DAY).cast("long")
     closes_us = (day + 1 + lateness_days) * DAY * 1_000_000
-    landed_us = F.unix_micros(F.col("landed_at"))
-    contrib = new.select(
-        day.alias("window_day"),
-        (landed_us > closes_us).alias("late"),
-        tenths(F.col("rating")).alias("t"),
-        F.unix_seconds(F.col("landed_at")).alias("landed_s"),
+    contrib = _changes(new).select(
+        day.alias("window_day"), (F.unix_micros("landed_at") > closes_us).alias("late"), "n", "t", F.unix_seconds("landed_at").alias("landed_s")
     )
+    on_time = lambda c: F.sum(F.when(~F.col("late"), F.col(c)).otherwise(0))
     inc = contrib.groupBy("window_day").agg(
-        F.count(F.when(~F.col("late"), 1)).alias("counted"),
-        F.coalesce(F.sum(F.when(~F.col("late"), F.col("t"))), F.lit(0)).alias("s10"),
-        F.count(F.when(F.col("late"), 1)).alias("dropped"),
+        on_time("n").alias("counted"), on_time("t").alias("s10"), F.sum(F.when(F.col("late"), F.col("n")).otherwise(0)).alias("dropped")
     )
     high = contrib.agg(F.max("landed_s")).first()[0]
     if high is None:
         return
-    mark = max(high, wh.read("watermark").agg(F.coalesce(F.max("landed_s"), F.lit(0))).first()[0])
-    wh.replace("watermark", wh.spark.createDataFrame([(int(mark),)], STREAM_TABLES["watermark"]))
-
-    final_days = wh.read("window_final").select("window_day")
-    wh.append("window_after", inc.join(final_days, "window_day", "left_semi"))
-    open_inc = inc.join(final_days, "window_day", "left_anti")
-    merged = (
-        wh.read("window_open")
-        .unionByName(open_inc)
-        .groupBy("window_day")
-        .agg(F.sum("counted").alias("counted"), F.sum("s10").alias("s10"), F.sum("dropped").alias("dropped"))
-    )
-    merged = _materialize(wh, merged, "windows")
+    mark = max(high, last.landed_s if last else high)
+
+    emitted = wh.read("window_final").where(F.col("batch") < number).select("window_day")
+    tag = F.lit(number).cast("long")
+    _append_new(wh, "window_after", inc.join(emitted, "window_day", "left_semi").withColumn("batch", tag), ["window_day", "batch"])
+    days = state.where("window_day is not null").select("window_day", "counted", "s10", "dropped")
+    merged = _window_sums(days.unionByName(inc.join(emitted, "window_day", "left_anti"))).withColumn("batch", tag)
     done = (F.col("window_day") + 1 + lateness_days) * DAY < F.lit(mark)
-    wh.append("window_final", merged.where(done))
-    wh.replace("window_open", merged.where(~done))
+    _append_new(wh, "window_final", merged.where(done), ["window_day"])
+    latest = wh.spark.createDataFrame([(None, 0, 0, 0, int(mark), number)], STREAM_TABLES["window_open"])
+    wh.replace("window_open", merged.where(~done).withColumn("landed_s", F.lit(None).cast("long")).unionByName(latest))
 
 
 def rating_handler(wh: Warehouse, kept_movies: DataFrame, means: bool = False, windows: bool = False):
     def handle(batch: DataFrame, epoch_id: int) -> None:
-        new = merge_rating_batch(wh, batch, kept_movies)
+        new = merge_rating_batch(wh, batch, kept_movies, int(epoch_id))
         if means:
-            add_movie_means(wh, new)
+            add_movie_means(wh, new, int(epoch_id))
         if windows:
-            add_daily_windows(wh, new)
+            add_daily_windows(wh, new, int(epoch_id))
 
     return handle
 
 
 def daily_windows(wh: Warehouse) -> DataFrame:
     """Every window with any kept rating: emitted, still open and later increments summed."""
-    parts = wh.read("window_final").unionByName(wh.read("window_open")).unionByName(wh.read("window_after"))
-    w = parts.groupBy("window_day").agg(
-        F.sum("counted").alias("counted"), F.sum("s10").alias("s10"), F.sum("dropped").alias("dropped")
-    )
+    parts = [wh.read(t).select("window_day", "counted", "s10", "dropped") for t in ("window_final", "window_open", "window_after")]
+    w = _window_sums(parts[0].unionByName(parts[1]).unionByName(parts[2]).where("window_day is not null")).where("counted + dropped > 0")
     return w.select(
         F.timestamp_add("SECOND", F.col("window_day") * DAY, F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")).alias(
             "window_start"

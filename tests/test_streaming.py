@@ -1,7 +1,10 @@
 """Streams over several landed files, stopped and restarted, equal the batch jobs."""
 
+from pyspark.sql import functions as F
+
 from fixture import ddl, write_landed
 from reelhouse.plans.context import Run
+from reelhouse.sources.warehouse import Warehouse
 from reelhouse.streaming import jobs
 
 
@@ -46,7 +49,53 @@ def test_rating_stream_equals_batch(spark, scratch):
         jobs.run_stream(jobs.read_stream(spark, streamed, "ratings"), handler, f"{wh.root}/_progress")
     got = {(r.user_id, r.movie_id, r.rating, r.rating_ts) for r in wh.read("staged_rating").collect()}
     assert got == {tuple(r) for r in run.rating.collect()}
-    means = {r.movie_id: (r.n, r.s10) for r in wh.read("movie_means").collect()}
+    means = {r.movie_id: (r.n, r.s10) for r in jobs.movie_means(wh).collect()}
     assert means[1] == (3, 120)
     windows = jobs.daily_windows(wh).collect()
     assert sum(w.ratings + w.dropped_late for w in windows) == 8
+
+
+class Stopped(Exception):
+    pass
+
+
+def test_replayed_batches_change_nothing(spark, scratch, monkeypatch):
+    """A stop after any write, then a replay, gives the same tables as the batch jobs; so do files out of order."""
+    run = Run(spark, write_landed(spark, f"{scratch}/batch"))
+    lines = run.ratings.orderBy(F.desc("src_line")).collect()
+    wh = jobs.stream_store(spark, f"{scratch}/store")
+    handle = jobs.rating_handler(wh, run.kept_movies.cache(), means=True, windows=True)
+    batches = [spark.createDataFrame(lines[k : k + 5], ddl("ratings")) for k in (0, 5)]
+    append, replace = Warehouse.append, Warehouse.replace
+    for number, batch in enumerate(batches):
+        for stop_after in range(1, 8):
+            left = [stop_after]
+
+            def stopping(write):
+                def step(*args):
+                    write(*args)
+                    left[0] -= 1
+                    if not left[0]:
+                        raise Stopped
+
+                return step
+
+            monkeypatch.setattr(Warehouse, "append", stopping(append))
+            monkeypatch.setattr(Warehouse, "replace", stopping(replace))
+            try:
+                handle(batch, number)
+            except Stopped:
+                continue
+            break
+        monkeypatch.setattr(Warehouse, "append", append)
+        monkeypatch.setattr(Warehouse, "replace", replace)
+        handle(batch, number)
+    want = run.rating.collect()
+    got = jobs.staged_ratings(wh).select("user_id", "movie_id", "rating", "rating_ts").collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, want))
+    sums = {}
+    for r in want:
+        n, t = sums.get(r.movie_id, (0, 0))
+        sums[r.movie_id] = n + 1, t + int(r.rating * 10)
+    assert {r.movie_id: (r.n, r.s10) for r in jobs.movie_means(wh).collect()} == sums
+    assert sum(w.ratings + w.dropped_late for w in jobs.daily_windows(wh).collect()) == len(want)
