@@ -96,6 +96,14 @@ def load_movies(kept_movies: DataFrame, enrichment: DataFrame, existing: DataFra
     return new_rows(movie_rows(kept_movies, enrichment), existing, ["movie_id"])
 
 
+def fillable(stored: DataFrame, enrichment: DataFrame) -> DataFrame:
+    """Stored movies with a null attribute for which there is an accepted value."""
+    gaps = stored.where("director is null or plot is null or box_office is null")
+    e = enrichment.select("movie_id", F.struct("director", "plot", "box_office").alias("_new"))
+    fills = " or ".join(f"({c} is null and _new.{c} is not null)" for c in ("director", "plot", "box_office"))
+    return gaps.join(e, "movie_id").where(fills).select("movie_id")
+
+
 def fill_missing(stored: DataFrame, enrichment: DataFrame) -> DataFrame:
     """The movie table after merging later accepted matches.
 

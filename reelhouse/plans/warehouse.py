@@ -12,13 +12,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import cleaning, integrity, loading
+from reelhouse.operators import budget, cleaning, integrity, loading, matching
 from reelhouse.plans.context import Run
 from reelhouse.plans.sql_common import GENRES, KEPT_MOVIES, KEPT_RATINGS, MOVIE_QUARANTINE, RATING_QUARANTINE, with_ctes
 from reelhouse.plans.staging import run_quarantine_movies, run_quarantine_ratings
-from reelhouse.session import new_run_dir
+from reelhouse.session import new_run_dir, staged
 from reelhouse.sources.review_export import write_review
 from reelhouse.sources.warehouse import LOAD_ORDER, WAREHOUSE_TABLES, Warehouse
+from reelhouse.streaming.jobs import STREAM_TABLES
 
 
 def new_warehouse(spark: SparkSession, label: str) -> Warehouse:
@@ -40,7 +41,11 @@ def append_genres(wh: Warehouse, run: Run) -> None:
 
 
 def append_movies(wh: Warehouse, run: Run, enrichment: DataFrame | None = None) -> None:
+    """Fill null attributes of stored movies, then add the movies that aren't stored."""
     e = run.enrichment if enrichment is None else enrichment
+    stored = wh.read("movie")
+    if not stored.isEmpty() and not loading.fillable(stored, e).isEmpty():
+        wh.replace("movie", loading.fill_missing(stored, e))
     wh.append("movie", loading.load_movies(run.kept_movies, e, wh.read("movie")))
 
 
@@ -134,21 +139,42 @@ def load_warehouse_batch(spark: SparkSession, root: str) -> DataFrame:
     return load_checked_batch(wh, run)
 
 
+DAILY_TABLES = {t: STREAM_TABLES[t] for t in ("quarantine_movie", "quarantine_rating", "review")}
+
+
+def run_day(wh: Warehouse, run: Run) -> None:
+    """Bring a warehouse, new or in use, up to date with the landed tables.
+
+    Only movies without match state are matched. Accepted matches, old and new, fill null
+    attributes of stored movies. Bad lines and reviews are stored once, and new reviews are
+    also exported. A run that was stopped can be started again, and one without news changes nothing.
+    """
+    wh.schemas.update(DAILY_TABLES)
+    wh.create(list(DAILY_TABLES))
+    line = ["src_file", "src_line", "reason"]
+    wh.append("quarantine_movie", loading.new_rows(run_quarantine_movies(run), wh.read("quarantine_movie"), line))
+    wh.append("quarantine_rating", loading.new_rows(run_quarantine_ratings(run), wh.read("quarantine_rating"), line))
+
+    state = wh.read("match_state")
+    outcomes = matching.match_cascade(budget.pending(run.movie_keys, state), run.catalog)
+    wh.append("match_state", outcomes.withColumn("run", F.lit(loading.max_id(state, "run") + 1)))
+    state = wh.read("match_state")
+    load_all(wh, run, matching.apply_enrichment(run.movie_keys, state, run.catalog))
+
+    reviews = loading.new_rows(matching.review_queue(state, run.movie_keys, run.catalog), wh.read("review"), ["movie_id"])
+    reviews = staged(reviews, "reviews")
+    if not reviews.isEmpty():
+        write_review(reviews, f"{wh.root}/review_json/{uuid.uuid4().hex[:12]}")
+        wh.append("review", reviews)
+
+
 def warehouse_etl_run(spark: SparkSession, root: str) -> DataFrame:
     """The daily run: clean, match, enrich, load the five tables and publish the review queue.
 
-    Invalid lines go to quarantine tables beside the warehouse. Returns the
-    row count of every table after the run.
+    Returns the row count of every table after the run.
     """
-    run = Run(spark, root)
     wh = new_warehouse(spark, "etl-run")
-    run_quarantine_movies(run).write.parquet(f"{wh.root}/quarantine/movies")
-    run_quarantine_ratings(run).write.parquet(f"{wh.root}/quarantine/ratings")
-    wh.append("match_state", run.outcomes.withColumn("run", F.lit(1)))
-    load_all(wh, run)
-    review = run.review
-    review.write.parquet(f"{wh.root}/review_queue")
-    write_review(spark.read.parquet(f"{wh.root}/review_queue"), f"{wh.root}/review_json")
+    run_day(wh, Run(spark, root))
     counts = [wh.read(t).select(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in WAREHOUSE_TABLES]
     out = counts[0]
     for c in counts[1:]:
@@ -216,7 +242,7 @@ def fill_missing_enrichment(spark: SparkSession, root: str) -> DataFrame:
 
 # -- incremental loads ----------------------------------------------------------
 
-BATCH_LOG = {"rating_batch": "landing_day string"}
+BATCH_LOG = {"rating_batch": "landing_day string", "quarantine_rating": STREAM_TABLES["quarantine_rating"]}
 
 
 def landing_day(src_file) -> F.Column:
@@ -238,7 +264,7 @@ def load_ratings_by_day(wh: Warehouse, run: Run, days_per_job: int = 366, stop_a
     """
     if "rating_batch" not in wh.schemas:
         wh.schemas.update(BATCH_LOG)
-    wh.create(["rating_batch", "rating"])
+    wh.create([*BATCH_LOG, "rating"])
     lines = run.ratings.withColumn("_day", landing_day(F.col("src_file")))
     days = [r[0] for r in lines.select("_day").distinct().orderBy("_day").collect()]
     done = {r[0] for r in wh.read("rating_batch").collect()}
@@ -248,9 +274,11 @@ def load_ratings_by_day(wh: Warehouse, run: Run, days_per_job: int = 366, stop_a
         if stop_after_jobs is not None and jobs >= stop_after_jobs:
             return
         chunk = pending[i : i + days_per_job]
-        batch = lines.where(F.col("_day").isin(chunk)).drop("_day")
+        # The range of file names reaches the scan; the day itself doesn't.
+        files = F.col("src_file").between(f"ratings/{chunk[0]}/", f"ratings/{chunk[-1]}0")
+        batch = lines.where(files & F.col("_day").isin(chunk)).drop("_day")
         quarantine = cleaning.quarantine_ratings(batch, run.kept_movies)
-        quarantine.write.mode("append").parquet(f"{wh.root}/quarantine_rating")
+        wh.append("quarantine_rating", loading.new_rows(quarantine, wh.read("quarantine_rating"), ["src_file", "src_line", "reason"]))
         kept = cleaning.clean_ratings(batch, run.kept_movies)
         wh.append("rating", loading.load_ratings(kept, wh.read("rating")))
         wh.append("rating_batch", wh.spark.createDataFrame([(d,) for d in chunk], BATCH_LOG["rating_batch"]))

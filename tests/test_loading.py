@@ -2,7 +2,7 @@
 
 from decimal import Decimal
 
-from fixture import write_landed
+from fixture import CATALOG, MOVIES, write_landed
 from reelhouse.operators import integrity
 from reelhouse.plans import warehouse
 from reelhouse.plans.context import Run
@@ -51,6 +51,23 @@ def test_incremental_resumes_and_equals_full_load(spark, scratch):
     assert len(ids) == len(set(ids))
 
 
+def test_days_on_one_warehouse(spark, scratch):
+    """A later day with more catalog records fills nulls and matches pending movies; a repeated day changes nothing."""
+    first = Run(spark, write_landed(spark, f"{scratch}/first", movies=MOVIES[:2], catalog=CATALOG[4:]))
+    second = Run(spark, write_landed(spark, f"{scratch}/second"))
+    wh = warehouse.new_warehouse(spark, "test-days")
+    warehouse.load_all(wh, first)  # loaded before anything could be matched
+    assert {r.director for r in wh.read("movie").collect()} == {None}
+    warehouse.run_day(wh, second)
+    state = {r.movie_id: r.run for r in wh.read("match_state").collect()}
+    movies = {r.movie_id: r.director for r in wh.read("movie").collect()}
+    assert movies[1] == "Ada Reyes" and movies[2] is None and set(state.values()) == {1} and len(state) == len(MOVIES)
+    tables = [*warehouse.WAREHOUSE_TABLES, *warehouse.DAILY_TABLES]
+    before = {t: sorted(map(str, wh.read(t).collect())) for t in tables}
+    warehouse.run_day(wh, second)
+    assert {t: sorted(map(str, wh.read(t).collect())) for t in tables} == before
+
+
 def test_key_and_row_violations(spark):
     t = {
         "user_t": spark.createDataFrame([(1, "User_1"), (1, "User_1")], "user_id bigint, username string"),
