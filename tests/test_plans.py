@@ -28,10 +28,12 @@ def test_reports_run_without_python(spark, data_dir):
 
 
 def test_scan_prunes_columns(spark, data_dir):
-    from reelhouse.operators import reports
+    from reelhouse.operators import cleaning, reports
 
     run = Run(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan_text(reports.rating_value_histogram(run.rating))
+    text = plan_text(cleaning.clean_ratings(run.ratings, run.kept_movies))
     assert "landed_at" in text  # validation needs every landed column
+    text = plan_text(reports.rating_value_histogram(run.rating))
+    assert "landed_at" not in text and "user_id" not in text  # reports start from the kept lines
     text = plan_text(run.catalog.select("title"))
     assert "director" not in text.split("ReadSchema")[-1]
