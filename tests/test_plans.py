@@ -34,6 +34,6 @@ def test_scan_prunes_columns(spark, data_dir):
     text = plan_text(cleaning.clean_ratings(run.ratings, run.kept_movies))
     assert "landed_at" in text  # validation needs every landed column
     text = plan_text(reports.rating_value_histogram(run.rating))
-    assert "landed_at" not in text and "user_id" not in text  # reports start from the kept lines
+    assert "landed_at" not in text and "movie_id" not in text  # reports start from the kept lines
     text = plan_text(run.catalog.select("title"))
     assert "director" not in text.split("ReadSchema")[-1]
