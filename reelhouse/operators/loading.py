@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import username
 from reelhouse.operators.transform import with_release_year
+from reelhouse.session import cut
 
 
 def new_rows(incoming: DataFrame, existing: DataFrame, key: list[str]) -> DataFrame:
@@ -33,12 +34,8 @@ def assign_sequential_ids(df: DataFrame, order: list[str], id_col: str, start: i
     The row count of each partition (one small row per partition) then gives
     its offset, which is joined back. ``order`` must be unique per row.
     """
-    tagged = (
-        df.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .withColumn("_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
-    )
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = cut(ordered.withColumn("_pos", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_pos"), 33)
     counts = tagged.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the partition count bounds this window.

@@ -6,9 +6,11 @@ folder. Raw CSV drops can be read with the same column names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import staged
+
 MOVIES_COLUMNS = {
     "movie_id": "bigint",
     "title": "string",
@@ -65,28 +67,24 @@ def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
     """A headed, quoted CSV drop of movies (``movieId,title,genres``).
 
     Columns are found by name, so reordered files read correctly; the file
-    path and line number become ``src_file`` and ``src_line``.
+    path and line number become ``src_file`` and ``src_line``. An id that is
+    no number becomes null, which the cleaning rules reject with its line.
+    Titles may hold line breaks, so a task reads a whole file.
     """
-    raw = _read_csv(spark, path)
-    return conform(
-        raw.select(
-            F.col("movieId").alias("movie_id"),
-            "title",
-            "genres",
-            "src_file",
-            "src_line",
-        ),
-        MOVIES_COLUMNS,
-    )
+    raw = _read_csv(spark, path, ["movieId", "title", "genres"], multi_line=True)
+    return conform(raw.withColumn("movie_id", F.col("movieId").try_cast("bigint")), MOVIES_COLUMNS)
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV drop of ratings (``userId,movieId,rating,timestamp``)."""
-    raw = _read_csv(spark, path)
+    """A headed CSV drop of ratings (``userId,movieId,rating,timestamp``).
+
+    Cells that are no numbers become null. Large files are read in splits.
+    """
+    raw = _read_csv(spark, path, ["userId", "movieId", "rating", "timestamp"], multi_line=False)
     return conform(
         raw.select(
-            F.col("userId").alias("user_id"),
-            F.col("movieId").alias("movie_id"),
+            F.col("userId").try_cast("bigint").alias("user_id"),
+            F.col("movieId").try_cast("bigint").alias("movie_id"),
             F.col("rating").try_cast("double").alias("rating"),
             F.col("timestamp").try_cast("bigint").alias("ts"),
             "src_file",
@@ -97,17 +95,24 @@ def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _read_csv(spark: SparkSession, path: str) -> DataFrame:
-    # Every cell is read as text and cast by name afterwards; a doubled
-    # quote inside a quoted cell is an escaped quote.
-    df = spark.read.csv(path, header=True, escape='"', multiLine=True, inferSchema=False)
-    # The line number of a row within its file: the header is line 1.
-    # Rows of one file keep their file order within a split, and splits of
-    # one file are ordered by their start offset.
-    order = F.struct(F.col("_metadata.file_block_start"), F.monotonically_increasing_id())
-    from pyspark.sql import Window
+def _read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool) -> DataFrame:
+    """``columns`` as text, ``src_file`` and ``src_line``; the header is line 1.
 
-    w = Window.partitionBy(F.col("_metadata.file_path")).orderBy(order)
-    return df.withColumn("src_file", F.col("_metadata.file_path")).withColumn(
-        "src_line", (F.row_number().over(w) + 1).cast("bigint")
+    A row's line is its place in its split plus the rows of the file's earlier
+    splits. Only the counts, one row per split, are brought together by file.
+    """
+    cells = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, inferSchema=False)
+    tagged = staged(
+        cells.select(
+            *columns,
+            F.col("_metadata.file_path").alias("src_file"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            F.monotonically_increasing_id().alias("_row"),
+        ),
+        "csv",
     )
+    splits = tagged.groupBy("src_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
+    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
+    line = F.col("_row") - F.col("_first") + F.col("_before") + 2
+    return tagged.join(splits, ["src_file", "_split"]).select(*columns, "src_file", line.alias("src_line"))

@@ -61,3 +61,30 @@ def test_csv_drop_reads_by_name(spark, scratch):
     assert rows[7] == ('Say "Hi", Sam (2003)', "Drama", 2)
     assert rows[5][2] == 3
     assert read_movies_csv(spark, path).where(F.col("src_file").endswith("movies.csv")).count() == 2
+
+
+def test_csv_ratings_keep_lines_across_splits_and_bad_ids(spark, scratch):
+    from reelhouse.sources.landed import read_ratings_csv
+
+    path = f"{scratch}/ratings.csv"
+    with open(path, "w") as f:
+        # The third line's ids are made up to be no numbers.
+        f.write("userId,movieId,rating,timestamp\n1,1,4.0,10\nabc,x7,4.0,10\n" + "".join(f"{i},5,3.5,{i}\n" for i in range(4, 5000)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        rows = read_ratings_csv(spark, path).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    by_line = {r.src_line: r.user_id for r in rows}
+    assert len(rows) == len(by_line) == 4998
+    assert by_line == {2: 1, 3: None} | {i: i for i in range(4, 5000)}
+
+
+def test_delivered_genre_links_use_the_ids_of_the_target(spark):
+    from reelhouse.sources.jdbc import with_target_genres
+
+    genres = "genre_id int, genre_name string"
+    ours, target = spark.createDataFrame([(1, "Drama"), (2, "Comedy")], genres), spark.createDataFrame([(1, "Comedy"), (9, "Drama")], genres)
+    links = spark.createDataFrame([(5, 1), (5, 2), (6, 2)], "movie_id long, genre_id int")
+    assert sorted(map(tuple, with_target_genres(links, ours, target).collect())) == [(5, 1), (5, 9), (6, 1)]
