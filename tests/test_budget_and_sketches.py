@@ -80,3 +80,13 @@ def test_factorization_beats_mean(spark, data_dir):
     assert pred.count() == held.count()
     baseline = held.agg(F.sqrt(F.avg((F.col("rating").cast("double") - F.lit(mean)) ** 2))).first()[0]
     assert factorization.rmse(pred) < baseline
+
+
+def test_factorization_takes_long_ids_and_predicts_missing_pairs(spark):
+    big = 1 << 40
+    rows = [(big + u, big * 2 + m, Decimal("4.0")) for u in range(12) for m in range(6) if (u + m) % 4]
+    rating = spark.createDataFrame(rows, "user_id long, movie_id long, rating decimal(3,1)")
+    missing = factorization.unrated_pairs(rating)
+    got = factorization.predict(factorization.fit(rating, rank=2, iterations=3), missing, 0.0).collect()
+    assert {(r.user_id - big, r.movie_id - 2 * big) for r in got} == {(u, m) for u in range(12) for m in range(6) if (u + m) % 4 == 0}
+    assert all(r.rating is None and 3 < r.prediction < 5 for r in got)
