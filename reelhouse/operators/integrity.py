@@ -104,10 +104,13 @@ def row_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def without_movies(tables: dict[str, DataFrame], doomed: DataFrame) -> dict[str, DataFrame]:
-    """The movie, bridge and rating tables without the movies in ``doomed``.
+def without_rows(tables: dict[str, DataFrame], parent: str, doomed: DataFrame) -> dict[str, DataFrame]:
+    """``parent`` without the rows in ``doomed``, and the tables that refer to it without theirs.
 
-    Users and genres stay even when nothing refers to them any more.
+    Referring tables come first. Other parents of the removed rows stay, even
+    when nothing refers to them any more.
     """
-    ids = doomed.select("movie_id").distinct()
-    return {t: tables[t].join(ids, "movie_id", "left_anti") for t in ("movie", "movie_genre", "rating")}
+    key = ROW_KEYS[parent][0]
+    ids = doomed.select(key).distinct()
+    children = [child for child, _, p in REFERENCES if p == parent]
+    return {t: tables[t].join(ids, key, "left_anti") for t in [*children, parent]}

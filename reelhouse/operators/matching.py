@@ -102,21 +102,20 @@ def search_titles(
     """Up to ``limit`` similar catalog titles per movie, best first.
 
     Similarity is the Jaccard index of the character-trigram sets of the
-    normalised titles. The search runs once per distinct normalised movie
-    title against the whole catalog, through the prefix-filtered join.
+    normalised titles. The search compares distinct normalised titles of both
+    sides, through the prefix-filtered join. Records of one title are equally
+    similar, so the first ``limit`` of them are all that a result can hold.
     """
     m = movie_keys.select("movie_id", normalize_title(F.col("q_title")).alias("norm"))
     queries = m.select("norm").distinct().withColumn("grams", title_grams(F.col("norm")))
     c = catalog.select("catalog_id", "title", "year", normalize_title(F.col("title")).alias("_n"))
-    records = c.select("catalog_id", title_grams(F.col("_n")).alias("grams"))
-    pairs = similar_pairs(queries, records, min_jaccard, "norm", "catalog_id")
+    titles = c.select("_n").distinct().withColumn("grams", title_grams(F.col("_n")))
+    pairs = similar_pairs(queries, titles, min_jaccard, "norm", "_n")
+    same = Window.partitionBy("_n").orderBy("catalog_id")
+    records = c.withColumn("_k", F.row_number().over(same)).where(F.col("_k") <= limit)
     w = Window.partitionBy("norm").orderBy(F.desc("jaccard"), F.asc("catalog_id"))
-    top = pairs.withColumn("pos", (F.row_number().over(w) - 1).cast("int")).where(F.col("pos") < limit)
-    return (
-        m.join(top, "norm")
-        .join(c.select("catalog_id", "title", "year"), "catalog_id")
-        .select("movie_id", "pos", "catalog_id", "title", "year", "jaccard")
-    )
+    top = pairs.join(records, "_n").withColumn("pos", (F.row_number().over(w) - 1).cast("int")).where(F.col("pos") < limit)
+    return m.join(top, "norm").select("movie_id", "pos", "catalog_id", "title", "year", "jaccard")
 
 
 def score_candidates(candidates: DataFrame, movie_keys: DataFrame) -> DataFrame:

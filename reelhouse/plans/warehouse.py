@@ -196,11 +196,10 @@ def reset_warehouse(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows bigint")
 
 
-def delete_movies(wh: Warehouse, doomed: DataFrame) -> None:
-    """Delete movies together with their ratings and genre links."""
-    kept = integrity.without_movies(tables_of(wh), doomed)
-    for t in ("movie_genre", "rating", "movie"):
-        wh.replace(t, kept[t])
+def delete_rows(wh: Warehouse, table: str, doomed: DataFrame) -> None:
+    """Delete movies, users or genres together with the rows that refer to them."""
+    for t, kept in integrity.without_rows(tables_of(wh), table, doomed).items():
+        wh.replace(t, kept)
 
 
 def delete_movie_cascade(spark: SparkSession, root: str) -> DataFrame:
@@ -209,7 +208,7 @@ def delete_movie_cascade(spark: SparkSession, root: str) -> DataFrame:
     tables = ["movie", "movie_genre", "rating", "user_t", "genre"]
     before = {t: wh.count(t) for t in tables}
     doomed = wh.read("movie").where(F.col("movie_id") % 10 == 0)
-    delete_movies(wh, doomed)
+    delete_rows(wh, "movie", doomed)
     rows = [(t, before[t] - wh.count(t), wh.count(t)) for t in tables]
     return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
 

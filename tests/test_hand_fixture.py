@@ -81,9 +81,16 @@ def test_delete_cascade(spark, root):
     run = Run(spark, root)
     wh = warehouse.new_warehouse(spark, "test-delete")
     warehouse.load_all(wh, run)
-    warehouse.delete_movies(wh, wh.read("movie").where(F.col("movie_id") == 1))
+    warehouse.delete_rows(wh, "movie", wh.read("movie").where(F.col("movie_id") == 1))
     assert wh.count("rating") == 5 and wh.count("movie_genre") == 7 and wh.count("movie") == 6
     assert wh.count("user_t") == 3 and wh.count("genre") == 6
+    for table, key, child in (("user_t", "user_id", "rating"), ("genre", "genre_id", "movie_genre")):
+        gone = wh.read(child).agg(F.min(key)).first()[0]
+        left = {t: wh.count(t) for t in ("user_t", "genre", "movie", "movie_genre", "rating")}
+        left[table] -= 1
+        left[child] -= wh.read(child).where(F.col(key) == gone).count()
+        warehouse.delete_rows(wh, table, wh.read(table).where(F.col(key) == gone))
+        assert {t: wh.count(t) for t in left} == left
 
 
 def test_fill_missing_equals_full_load(spark, root):
