@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import staged
 
-RATIO = 0.1
+RATIO = 0.05  # a site-wide line is often on a tenth of the pages, give or take
 LEAST_PAGES = 5
 
 

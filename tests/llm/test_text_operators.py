@@ -121,6 +121,12 @@ def test_boilerplate_lines(spark):
     assert got[3] == ("story 3", 1) and got[20] == ("menu\nother", 0) and got[21] == (None, 0) and got[22] == ("menu", 0)
 
 
+def test_line_on_a_tenth_of_the_pages_is_boilerplate(spark):
+    rows = [(100 * k + i, ("notice\n" if i % 10 == 0 else "") + f"story {k} {i}", f"host {k}") for k in range(3) for i in range(60)]
+    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("lines_removed = 1").collect()
+    assert len(got) == 18 and all(r.text.startswith("story") for r in got)
+
+
 def test_quality_on_held_out_texts(spark):
     r = random.Random(2)
     line = lambda good: " ".join(r.choice(["river", "stone", "light"]) if good else r.choice(["$$$", "BUY!!", "###"]) for _ in range(20))
