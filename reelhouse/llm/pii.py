@@ -1,10 +1,10 @@
 """Personal data in texts: known formats, and identifiers found through their context.
 
 Emails, IP addresses, card and phone numbers of known formats are the seeds. Every token
-that looks like an identifier (an at sign or many digits) belongs to a pattern: the word
-before it and the token's shape. Patterns and values form a graph. In each round a pattern
-is as reliable as the values it holds, and a value as its best pattern. Tokens of
-reliable patterns that no format covers are new finds of the seeds' kind.
+that could be one of these, loosely judged by its characters, stands in patterns: the one
+or two words before it, and those after it. Patterns and values form a graph. In each round
+a pattern is as reliable for a kind as the values it holds that could be of that kind. The
+values of reliable patterns are finds, and count as seeds in the next round.
 """
 
 from __future__ import annotations
@@ -30,7 +30,11 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_TOKEN = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*[0-9@][^ \t-\r]*(?: [(0-9][0-9()-]*(?![^ \t-\r]))*")
+_TOKEN = re.compile(r"(?<![^ \t-\r])[^ \t-\r0-9@]*[0-9@][^ \t-\r]*(?:(?<=[0-9)]) [(0-9][0-9()./-]*[\"',;:!?\]}>]*(?![^ \t-\r]))*")
+_LABEL = re.compile(r"[^0-9@]*[:=](?=[^:=])")
+_WORD = re.compile(r"\w+")
+_LIKE_IP = re.compile(r"[0-9A-Fa-f]*(?:[.:][0-9A-Fa-f]*){3,7}")
+_LIKE_NUMBER = re.compile(r"[0-9 ()+./-]+")
 _EDGE = "\"'.,;:!?()[]{}<>*#$%&|"
 
 
@@ -67,24 +71,40 @@ def known_formats(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def possible_kinds(token: str) -> list[str]:
+    """The kinds that ``token`` could be of by its characters alone."""
+    if "@" in token:
+        return ["email"]
+    if _LIKE_IP.fullmatch(token):
+        return ["ip"]
+    digits = sum(map(str.isdigit, token)) if _LIKE_NUMBER.fullmatch(token) else 0
+    return ["card"] * (12 <= digits <= 19) + ["phone"] * (7 <= digits <= 15)
+
+
+def patterns(text: str, start: int, end: int) -> list[str]:
+    """The one and two words before a token, and those after it."""
+    before = _WORD.findall(text[max(0, start - 60) : start].lower())[-2:]
+    after = _WORD.findall(text[end : end + 60].lower())[:2]
+    return [f"{' '.join(before[-n:])} _" for n in range(1, len(before) + 1)] + [f"_ {' '.join(after[:n])}" for n in range(1, len(after) + 1)]
+
+
 def identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
-    """Identifier-like tokens with their pattern, and the kind where a known format overlaps them."""
+    """Identifier-like tokens with their patterns, possible kinds, and the kind where a known format overlaps them."""
     for m in _TOKEN.finditer(text):
         token = m[0].rstrip(_EDGE)
         end = m.start() + len(token)
-        token = token.lstrip(_EDGE.replace("(", ""))
+        label = _LABEL.match(token)
+        token = token[label.end() if label else 0 :].lstrip(_EDGE.replace("(", ""))
         start = end - len(token)
-        if "@" not in token and sum(map(str.isdigit, token)) < 6:
-            continue
-        before = text[max(0, m.start() - 40) : m.start()].split()
-        shape = re.sub("[^\\W\\d_]+", "a", re.sub("[0-9]+", "9", token))
         kind = next((k for k, s, e in known if s < end and start < e), None)
-        yield {"pattern": f"{before[-1].lower() if before else ''} {shape}"[:200], "value": token[:200], "kind": kind, "start": start, "end": end}
+        kinds = sorted({*possible_kinds(token), *([kind] if kind else [])})
+        if kinds:
+            yield {"patterns": patterns(text, start, end), "value": token[:200], "kinds": kinds, "kind": kind, "start": start, "end": end}
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
-    token = pa.struct([("pattern", pa.string()), ("value", pa.string()), *span])
+    token = pa.struct([("patterns", pa.list_(pa.string())), ("value", pa.string()), ("kinds", pa.list_(pa.string())), *span])
     for b in pieces(batches, "text"):
         spans, tokens = [], []
         for text in b.column("text").to_pylist():
@@ -94,30 +114,32 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column("doc_id"), pa.array(spans, pa.list_(pa.struct(span))), pa.array(tokens, pa.list_(token))], ["doc_id", "spans", "tokens"])
 
 
-def reliable_patterns(tokens: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, reliable: float = RELIABLE) -> DataFrame:
-    """``pattern`` and ``kind`` of the patterns that can be trusted, from ``tokens`` (``pattern``, ``value``, ``kind``)."""
-    edges = staged(tokens.groupBy("pattern", "value").agg(F.max("kind").alias("kind")), "pattern-values")
-    seeds = edges.where("kind is not null").groupBy("value").agg(F.max("kind").alias("kind")).withColumn("belief", F.lit(1.0))
-    sizes = edges.groupBy("pattern").agg(F.count("*").alias("size"))
+def confident_finds(tokens: DataFrame, rounds: int = ROUNDS, least_seeds: int = LEAST_SEEDS, reliable: float = RELIABLE) -> DataFrame:
+    """``value`` and ``kind`` of what no format covers but reliable patterns hold, from ``tokens`` (``patterns``, ``value``, ``kinds``, ``kind``)."""
+    each = tokens.select(F.explode("patterns").alias("pattern"), "value", "kinds", F.col("kind").alias("known"))
+    each = each.select("pattern", "value", F.explode("kinds").alias("kind"), "known")
+    edges = staged(each.groupBy("pattern", "value", "kind").agg(F.max("known").alias("known")), "pattern-values")
+    seeds = edges.where("known is not null").groupBy("value").agg(F.max("known").alias("kind")).withColumn("belief", F.lit(1.0))
+    sizes = edges.groupBy("pattern", "kind").agg(F.count("*").alias("size"))
     belief = seeds
     for _ in range(rounds):
-        held = edges.select("pattern", "value").join(belief, "value").groupBy("pattern", "kind")
-        scored = held.agg(F.sum("belief").alias("sum"), F.sum((F.col("belief") == 1).cast("int")).alias("seeds")).join(sizes, "pattern")
-        scored = scored.select("pattern", "kind", "seeds", (F.col("sum") / F.col("size")).alias("score"))
-        spread = edges.select("pattern", "value").join(scored.where(F.col("seeds") >= least_seeds), "pattern")
-        found = spread.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).select("value", "best.kind", F.col("best.score").alias("belief"))
-        belief = seeds.unionByName(found.join(seeds, "value", "left_anti"))
-    return scored.where((F.col("seeds") >= least_seeds) & (F.col("score") >= reliable)).groupBy("pattern").agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
+        held = edges.join(belief, ["value", "kind"]).groupBy("pattern", "kind").agg(F.sum("belief").alias("sum"), F.count("*").alias("seeds"))
+        scored = held.where(F.col("seeds") >= least_seeds).join(sizes, ["pattern", "kind"]).withColumn("score", F.col("sum") / F.col("size"))
+        spread = edges.join(scored.where(F.col("score") >= reliable).select("pattern", "kind", "score"), ["pattern", "kind"])
+        best = spread.groupBy("value").agg(F.max(F.struct("score", "kind")).alias("best")).select("value", "best.kind", F.col("best.score").alias("belief"))
+        found = staged(best.join(seeds, "value", "left_anti"), "finds")
+        belief = seeds.unionByName(found)
+    return found.select("value", "kind")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``spans`` of known formats and ``more`` spans found through patterns (kind, start, end in characters).
+    """``doc_id``, ``spans`` of known formats and ``more`` spans of values found through patterns (kind, start, end in characters).
 
     Spans are ordered by kind and start. A null or empty text has none. Ids should be
     unique: rows that repeat an id share its further spans. Other columns are ignored.
     """
-    scanned = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, f"doc_id long, spans {SPANS}, tokens array<struct<pattern:string,value:string,kind:string,start:long,end:long>>"), "identifiers")
+    scanned = staged(docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(_scan, f"doc_id long, spans {SPANS}, tokens array<struct<patterns:array<string>,value:string,kinds:array<string>,kind:string,start:long,end:long>>"), "identifiers")
     tokens = scanned.select("doc_id", F.inline("tokens"))
-    new = tokens.where("kind is null").drop("kind").join(reliable_patterns(tokens), "pattern")
+    new = tokens.where("kind is null").select("doc_id", "value", "start", "end").join(confident_finds(tokens), "value")
     more = new.distinct().groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("kind", "start", "end"))).alias("more"))
     return scanned.select("doc_id", "spans").join(more, "doc_id", "left").withColumn("more", F.coalesce("more", F.expr(f"cast(array() as {SPANS})")))

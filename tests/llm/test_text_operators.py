@@ -86,6 +86,16 @@ def test_context_finds_unseen_identifiers(spark):
     assert [tuple(x) for x in got[9].more] == [("card", 8, 24)] and not got[9].spans and not got[10].more
 
 
+def test_words_around_a_number_find_other_ways_to_write_it(spark):
+    # Made-up phone numbers: first with a plus sign, then without, then without and after another word.
+    texts = [f"call +1 (017) 555-77{i}" for i in range(20, 60)] + [f"Call: (018) 555-77{i}, ok" for i in range(20, 26)]
+    texts += [f"we dial (018) 555-77{i}." for i in range(20, 26)] + ["just dial 019 555.7713 now", "room 019 555.7714 now"]
+    rows = list(enumerate(texts))
+    got = {r.doc_id: [(x.kind, texts[r.doc_id][x.start : x.end]) for x in r.more] for r in pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert not any(got[i] for i in range(40)) and got[40] == got[46] == [("phone", "(018) 555-7720")]
+    assert got[52] == [("phone", "019 555.7713")] and got[53] == []
+
+
 def test_secrets_come_from_candidates_only(spark):
     # Made-up credentials.
     rows = [(1, 'API_KEY = "abc123xyz" and AKIA' + "A1" * 9), (2, "é " + "0f" * 12), (3, None), (4, "token: abc")]
