@@ -86,7 +86,17 @@ def test_factorization_takes_long_ids_and_predicts_missing_pairs(spark):
     big = 1 << 40
     rows = [(big + u, big * 2 + m, Decimal("4.0")) for u in range(12) for m in range(6) if (u + m) % 4]
     rating = spark.createDataFrame(rows, "user_id long, movie_id long, rating decimal(3,1)")
-    missing = factorization.unrated_pairs(rating)
-    got = factorization.predict(factorization.fit(rating, rank=2, iterations=3), missing, 0.0).collect()
+    got = factorization.best_unrated(factorization.fit(rating, rank=2, iterations=3), rating).collect()
     assert {(r.user_id - big, r.movie_id - 2 * big) for r in got} == {(u, m) for u in range(12) for m in range(6) if (u + m) % 4 == 0}
     assert all(r.rating is None and 3 < r.prediction < 5 for r in got)
+
+
+def test_every_unrated_movie_is_ranked(spark):
+    rows = [(u, m, Decimal(1 + (u * m) % 5)) for u in range(30) for m in range(30) if (u + m) % 6]
+    rating = spark.createDataFrame(rows, "user_id long, movie_id long, rating decimal(3,1)")
+    model = factorization.fit(rating, rank=2, iterations=3)
+    every = factorization.best_unrated(model, rating).collect()
+    assert {(r.user_id, r.movie_id) for r in every} == {(u, m) for u in range(30) for m in range(30) if (u + m) % 6 == 0}
+    best = factorization.best_unrated(model, rating, best=2).collect()
+    for u in range(30):
+        assert sorted(r.prediction for r in best if r.user_id == u) == sorted(r.prediction for r in every if r.user_id == u)[-2:]
