@@ -1,8 +1,8 @@
 """Boilerplate lines: what a large share of a host's pages repeat.
 
 A line's share is the number of different pages of its host that hold it, divided by
-the host's number of different pages. Copies of a page count as one page, so a page
-that was crawled often doesn't turn its own text into boilerplate.
+the host's number of different pages. Copies and near copies of a page count as one
+page, so a page that was crawled often doesn't turn its own text into boilerplate.
 """
 
 from __future__ import annotations
@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelhouse.llm.jaccard_join import near_duplicates
 from reelhouse.session import staged
 
 RATIO = 0.05  # a site-wide line is often on a tenth of the pages, give or take
@@ -21,12 +22,15 @@ def boilerplate_lines(docs: DataFrame, ratio: float = RATIO, least_pages: int =
 
     These are on at least ``least_pages`` pages and on more than ``ratio`` of the
     host's pages, so their number per host is at most a page's mean number of lines
-    divided by ``ratio``. Blank lines never count.
+    divided by ``ratio``. Blank lines never count. A group of near duplicates is one page.
     """
     lines = F.expr("array_distinct(transform(filter(split(text, '\\n'), x -> trim(x) != ''), x -> xxhash64(x)))")
-    pages = docs.where("source is not null").groupBy(F.col("source").alias("host"), F.xxhash64("text").alias("page")).agg(F.first(lines).alias("lines"))
-    total = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    held = pages.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("held"))
+    docs = docs.where("source is not null").withColumn("doc_id", F.col("doc_id").cast("long"))
+    groups = near_duplicates(docs).where("n_shingles > 0 and doc_id is not null").select("doc_id", "component_id").distinct()
+    page = F.coalesce("component_id", F.xxhash64("text")).alias("page")
+    pages = staged(docs.join(groups, "doc_id", "left").select(F.col("source").alias("host"), page, lines.alias("lines")), "page-lines")
+    total = pages.select("host", "page").distinct().groupBy("host").agg(F.count("*").alias("pages"))
+    held = pages.select("host", "page", F.explode("lines").alias("line")).distinct().groupBy("host", "line").agg(F.count("*").alias("held"))
     frequent = held.where(F.col("held") >= least_pages).join(total, "host").where(F.col("held") > ratio * F.col("pages"))
     return frequent.groupBy("host").agg(F.collect_list("line").alias("lines"))
 
@@ -38,7 +42,7 @@ def drop_boilerplate(docs: DataFrame, ratio: float = RATIO, least_pages: int = L
     A text that loses all lines becomes empty. A null text, and any text without a
     source, stays as it is. Other columns pass through.
     """
-    known = staged(boilerplate_lines(docs.select("source", "text"), ratio, least_pages), "boilerplate")
+    known = staged(boilerplate_lines(docs.select("doc_id", "source", "text"), ratio, least_pages), "boilerplate")
     known = known.select(F.col("host").alias("_host"), F.col("lines").alias("_lines"))
     columns = [c for c in docs.columns if c != "lines_removed"]
     kept = F.expr("if(_lines is null, null, filter(split(text, '\\n'), x -> not array_contains(_lines, xxhash64(x))))")

@@ -137,6 +137,15 @@ def test_line_on_a_tenth_of_the_pages_is_boilerplate(spark):
     assert len(got) == 18 and all(r.text.startswith("story") for r in got)
 
 
+def test_near_copies_count_as_one_page(spark):
+    page = [f"{'a' * (i % 10 + 1)}{i}" for i in range(120)]
+    copy = lambda k: [f"edit{k}" if i == 4 * k else w for i, w in enumerate(page)]
+    text = lambda words: "\n".join(" ".join(words[i : i + 10]) for i in range(0, 120, 10))
+    rows = [(i, f"menu\nstory {i}", "a") for i in range(60)] + [(100 + k, text(copy(k)), "a") for k in range(30)]
+    got = {r.doc_id: r.lines_removed for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert got == {i: int(i < 60) for i, _, _ in rows}
+
+
 def test_quality_on_held_out_texts(spark):
     r = random.Random(2)
     line = lambda good: " ".join(r.choice(["river", "stone", "light"]) if good else r.choice(["$$$", "BUY!!", "###"]) for _ in range(20))
