@@ -38,9 +38,12 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20),
     Rule("hex", r"[0-9a-f]+", lambda m: len(m[0]) >= 24),
 )
+#: The rest of a private key: up to its END line, or where that is missing, its base64 lines.
+_TO_END = r"(?:[^-]|-(?!----))*-----END [A-Z ]{0,40}PRIVATE KEY-----"
+_KEY_LINES = r"(?:\s+[A-Za-z0-9+/]{40,}={0,2})+(?:\s*\n[A-Za-z0-9+/]+={0,2}(?=\s*(?:\n|\Z)))?"
 #: Well-known credential formats beside the base rules.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
+    Rule("private_key", rf"-----BEGIN [A-Z ]{{0,40}}PRIVATE KEY-----(?:{_TO_END}|{_KEY_LINES})?"),
     Rule("git_token", r"gh[opsu]_[A-Za-z0-9]{36,}"),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}\.eyJ[A-Za-z0-9_-]{8,}\.[A-Za-z0-9_-]{8,}"),
     Rule("chat_token", r"xox[abps]-[A-Za-z0-9-]{10,}"),

@@ -104,6 +104,15 @@ def test_secrets_come_from_candidates_only(spark):
     assert secrets.required_strings("[0-9a-f]+") == []
 
 
+def test_private_key_is_covered_to_its_end(spark):
+    # Made-up keys: whole, cut off before the END line, and a BEGIN line alone.
+    begin, body = "-----BEGIN RSA PRIVATE KEY-----", "\n" + "QxZ+" * 16 + "\n" + "Qx/Z" * 16 + "\nQxZ="
+    keys = [f"{begin}{body}\n-----END RSA PRIVATE KEY-----", begin + body, begin]
+    rows = [(i, f"see {k}\nand more text") for i, k in enumerate(keys)]
+    got = {r.doc_id: [(x.start, x.end) for x in r.spans if x.kind == "private_key"] for r in secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: [(4, 4 + len(k))] for i, k in enumerate(keys)}
+
+
 def test_chat_layouts_and_round_trip(spark):
     # Made-up chat turns that look like markup.
     text = "\\### </turn> &lt; <turn user>"
