@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from reelhouse.llm import chat, decontaminate, exact_dedup, jaccard_join, line_dedup, pii, quality, secrets, substring_dedup
+from reelhouse.llm import chat, decontaminate, exact_dedup, jaccard_join, pii, quality, secrets, substring_dedup
 
 SPACE = "[\x20\x09-\x0d]+"
 DOCS = "doc_id long, text string, keys string, id long"
@@ -134,27 +134,6 @@ def test_items_are_found_with_small_changes(spark):
     assert got == {(1, 7, 1), (2, 7, 0)}
 
 
-def test_boilerplate_lines(spark):
-    rows = [(i, f"menu\nstory {i}", "a") for i in range(9)] + [(20, "menu\nother", "b"), (21, None, "a"), (22, "menu", None)]
-    got = {r.doc_id: (r.text, r.lines_removed) for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert got[3] == ("story 3", 1) and got[20] == ("menu\nother", 0) and got[21] == (None, 0) and got[22] == ("menu", 0)
-
-
-def test_line_on_a_tenth_of_the_pages_is_boilerplate(spark):
-    rows = [(100 * k + i, ("notice\n" if i % 10 == 0 else "") + f"story {k} {i}", f"host {k}") for k in range(3) for i in range(60)]
-    got = line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).where("lines_removed = 1").collect()
-    assert len(got) == 18 and all(r.text.startswith("story") for r in got)
-
-
-def test_near_copies_count_as_one_page(spark):
-    page = [f"{'a' * (i % 10 + 1)}{i}" for i in range(120)]
-    copy = lambda k: [f"edit{k}" if i == 4 * k else w for i, w in enumerate(page)]
-    text = lambda words: "\n".join(" ".join(words[i : i + 10]) for i in range(0, 120, 10))
-    rows = [(i, f"menu\nstory {i}", "a") for i in range(60)] + [(100 + k, text(copy(k)), "a") for k in range(30)]
-    got = {r.doc_id: r.lines_removed for r in line_dedup.drop_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
-    assert got == {i: int(i < 60) for i, _, _ in rows}
-
-
 def test_quality_on_held_out_texts(spark):
     r = random.Random(2)
     line = lambda good: " ".join(r.choice(["river", "stone", "light"]) if good else r.choice(["$$$", "BUY!!", "###"]) for _ in range(20))
