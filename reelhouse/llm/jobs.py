@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.llm import chat, decontaminate, exact_dedup, jaccard_join, line_dedup, packing, pii, quality, secrets, substring_dedup
+from reelhouse.llm import chat, collocations, decontaminate, exact_dedup, jaccard_join, licenses, line_dedup, packing, pii, quality, secrets, substring_dedup
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -102,3 +102,24 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
     labels = _table(spark, root, "labels").where(~held_out())
     scored = quality.score_quality(_table(spark, root, "documents").select("doc_id", "text"), labels)
     return scored.select("doc_id", held_out().alias("held_out"), "score", (F.col("score") >= quality.ACCEPT).cast("int").alias("predicted"))
+
+
+def licensed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that each document names; ``score`` says how much the strictest restricts its use."""
+    base = {label: [p for p, x in licenses.BASE_NOTICES.items() if x == label] for label in sorted(licenses.BASE_NOTICES.values())}
+    held = F.array_compact(F.array(*[F.when(F.exists("places", lambda x: x["phrase"].isin(phrases)), F.lit(label)) for label, phrases in base.items()]))
+    return licenses.find_licenses(_table(spark, root, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places.start").alias("first_word"),
+        F.array_max("places.start").alias("last_word"),
+        F.array_join(held, ",").alias("base_labels"),
+        F.array_join("labels", ",").alias("labels"),
+        F.col("restriction").alias("score"),
+    )
+
+
+def common_phrases(spark: SparkSession, root: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, root, "documents"))
