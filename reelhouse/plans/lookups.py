@@ -37,7 +37,7 @@ def uncached_requests(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
-_REPLIES = """
+REPLIES = """
 replies AS (
   SELECT *, CASE WHEN coalesce(http_status = 200, false) AND json_valid(body)
                  THEN json_type(body) = 'OBJECT' ELSE false END AS answered
@@ -55,7 +55,7 @@ latest AS (
 )"""
 
 DECODE_LOOKUP_RESPONSES_SQL = with_ctes(
-    _REPLIES,
+    REPLIES,
     body="""
 SELECT request_id, kind, q_title, q_year, 0 AS pos,
        CASE WHEN kind = 'title' THEN coalesce(json_extract_string(body, '$.Title'), '')
@@ -72,10 +72,10 @@ FROM (SELECT *, unnest(range(1, CAST(json_array_length(s) AS BIGINT) + 1)) AS i
       WHERE json_type(s) = 'ARRAY')""",
 )
 
-LATEST_LOOKUP_ANSWERS_SQL = with_ctes(_REPLIES, body="SELECT * FROM latest")
+LATEST_LOOKUP_ANSWERS_SQL = with_ctes(REPLIES, body="SELECT * FROM latest")
 
 LOOKUP_ERROR_SUMMARY_SQL = with_ctes(
-    _REPLIES,
+    REPLIES,
     body="""
 SELECT kind, result_class, count(*) AS requests FROM (
   SELECT r.kind,
@@ -88,7 +88,7 @@ GROUP BY 1, 2""",
 )
 
 DAILY_LOOKUP_QUOTA_SQL = with_ctes(
-    _REPLIES,
+    REPLIES,
     body="""
 SELECT CAST(timezone('UTC', fetched_at) AS DATE) AS fetch_date, count(*) AS requests,
        count(*) FILTER (WHERE answered) AS answered, count(*) FILTER (WHERE NOT answered) AS failed,
@@ -99,7 +99,7 @@ FROM replies GROUP BY 1""",
 UNCACHED_REQUESTS_SQL = with_ctes(
     KEPT_MOVIES,
     MOVIE_ROWS,
-    _REPLIES,
+    REPLIES,
     body="""
 SELECT kind, q_title, q_year, count(*) AS movies FROM (
   SELECT 'exact' AS kind, m.q_title, m.q_year FROM movie_keys m

@@ -100,13 +100,13 @@ def catalog_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
-def _norm(expr: str) -> str:
+def normalized(expr: str) -> str:
     return strip(f"translate(lower({expr}), ','':-.', '')")
 
 
 _CATALOG = f"""
 catalog AS (
-  SELECT catalog_id, title, year, {_norm('title')} AS norm_title FROM title_catalog
+  SELECT catalog_id, title, year, {normalized('title')} AS norm_title FROM title_catalog
 )"""
 
 NORMALIZE_CATALOG_TITLES_SQL = with_ctes(_CATALOG, body="SELECT catalog_id, norm_title FROM catalog")
@@ -130,7 +130,7 @@ GROUP BY k.movie_id""",
 
 _WORDS = f"""
 movie_norm AS (
-  SELECT movie_id, {_norm('q_title')} AS norm FROM movie_keys
+  SELECT movie_id, {normalized('q_title')} AS norm FROM movie_keys
 ),
 movie_words AS (
   SELECT movie_id, norm, list_sort(regexp_split_to_array(norm, ' +')) AS words FROM movie_norm
@@ -158,7 +158,7 @@ movie_grams AS (
   SELECT movie_id,
          CASE WHEN length(norm) >= 3 THEN list_distinct([substring(norm, i, 3) FOR i IN range(1, length(norm) - 1)])
               WHEN length(norm) > 0 THEN [norm] ELSE [] END AS grams
-  FROM (SELECT movie_id, {_norm('q_title')} AS norm FROM movie_keys)
+  FROM (SELECT movie_id, {normalized('q_title')} AS norm FROM movie_keys)
 ),
 catalog_grams AS (
   SELECT catalog_id, title, year,

@@ -142,6 +142,21 @@ def load_warehouse_batch(spark: SparkSession, root: str) -> DataFrame:
 DAILY_TABLES = {t: STREAM_TABLES[t] for t in ("quarantine_movie", "quarantine_rating", "review")}
 
 
+def store_quarantine(wh: Warehouse, run: Run) -> None:
+    """Store each bad line of the landed tables once for each rule that it breaks."""
+    line = ["src_file", "src_line", "reason"]
+    wh.append("quarantine_movie", loading.new_rows(run_quarantine_movies(run), wh.read("quarantine_movie"), line))
+    wh.append("quarantine_rating", loading.new_rows(run_quarantine_ratings(run), wh.read("quarantine_rating"), line))
+
+
+def publish_reviews(wh: Warehouse, queue: DataFrame) -> None:
+    """Add suggestions for movies that have none to the stored queue, and export them for a person to check."""
+    reviews = staged(loading.new_rows(queue, wh.read("review"), ["movie_id"]), "reviews")
+    if not reviews.isEmpty():
+        write_review(reviews, f"{wh.root}/review_json/{uuid.uuid4().hex[:12]}")
+        wh.append("review", reviews)
+
+
 def run_day(wh: Warehouse, run: Run) -> None:
     """Bring a warehouse, new or in use, up to date with the landed tables.
 
@@ -151,21 +166,14 @@ def run_day(wh: Warehouse, run: Run) -> None:
     """
     wh.schemas.update(DAILY_TABLES)
     wh.create(list(DAILY_TABLES))
-    line = ["src_file", "src_line", "reason"]
-    wh.append("quarantine_movie", loading.new_rows(run_quarantine_movies(run), wh.read("quarantine_movie"), line))
-    wh.append("quarantine_rating", loading.new_rows(run_quarantine_ratings(run), wh.read("quarantine_rating"), line))
+    store_quarantine(wh, run)
 
     state = wh.read("match_state")
     outcomes = matching.match_cascade(budget.pending(run.movie_keys, state), run.catalog)
     wh.append("match_state", outcomes.withColumn("run", F.lit(loading.max_id(state, "run") + 1)))
     state = wh.read("match_state")
     load_all(wh, run, matching.apply_enrichment(run.movie_keys, state, run.catalog))
-
-    reviews = loading.new_rows(matching.review_queue(state, run.movie_keys, run.catalog), wh.read("review"), ["movie_id"])
-    reviews = staged(reviews, "reviews")
-    if not reviews.isEmpty():
-        write_review(reviews, f"{wh.root}/review_json/{uuid.uuid4().hex[:12]}")
-        wh.append("review", reviews)
+    publish_reviews(wh, matching.review_queue(state, run.movie_keys, run.catalog))
 
 
 def warehouse_etl_run(spark: SparkSession, root: str) -> DataFrame:

@@ -44,13 +44,13 @@ def ddl(name: str) -> str:
     return ", ".join(f"{c} {t}" for c, t in LANDED_TABLES[name].items())
 
 
-def write_landed(spark, root, movies=None, ratings=None, catalog=None, lookup_log=None):
+def write_landed(spark, root, movies=None, ratings=None, catalog=None, lookup_log=None, landed=None):
     """Write landed tables under ``root`` in the layout the jobs read."""
     movies = MOVIES if movies is None else movies
     ratings = RATINGS if ratings is None else ratings
     m = [(i, t, g, "movies/batch-00000.csv", n + 2) for n, (i, t, g) in enumerate(movies)]
     r = [
-        (u, mv, x, ts, "ratings/2001-09-10/drop-00000.csv", n + 2, LANDED_AT)
+        (u, mv, x, ts, "ratings/2001-09-10/drop-00000.csv", n + 2, landed[n] if landed else LANDED_AT)
         for n, (u, mv, x, ts) in enumerate(ratings)
     ]
     spark.createDataFrame(m, ddl("movies")).write.parquet(f"{root}/movies.parquet")
