@@ -9,10 +9,13 @@ movies, not rating rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.functions.text import strip_ws
 from reelhouse.functions.values import mean_double, rounded_mean, tenths
+from reelhouse.operators.loading import assign_sequential_ids
+from reelhouse.session import staged
 
 
 def movie_sums(ratings: DataFrame) -> DataFrame:
@@ -286,3 +289,64 @@ def enriched_movie_report(movie: DataFrame, rating: DataFrame, outcomes: DataFra
             rounded_mean(F.col("s10"), F.col("n")).alias("avg_rating"),
         )
     )
+
+
+def genre_rating_spread(rating: DataFrame, movie_genre: DataFrame, genre: DataFrame) -> DataFrame:
+    """Number, mean, sample deviation and quartiles of the ratings in each genre.
+
+    Ratings take few values, so a genre's counts per value give all of these exactly. A
+    quartile is the smallest value that 25, 50 or 75 percent of the rows don't exceed.
+    """
+    per_movie = rating.groupBy("movie_id", "rating").agg(F.count("*").alias("n"))
+    counts = per_movie.join(movie_genre, "movie_id").join(genre, "genre_id").groupBy("genre_name", "rating").agg(F.sum("n").alias("n"))
+    value = tenths(F.col("rating")).cast("decimal(20,0)")
+    by_value = Window.partitionBy("genre_name").orderBy("rating").rowsBetween(Window.unboundedPreceding, 0)
+    every = Window.partitionBy("genre_name")
+    summed = counts.withColumn("_upto", F.sum("n").over(by_value)).withColumn("_all", F.sum("n").over(every))
+    quartile = lambda percent: F.min(F.when(F.col("_upto") * 100 >= F.col("_all") * percent, F.col("rating")))
+    out = summed.groupBy("genre_name").agg(
+        F.sum("n").alias("ratings"),
+        F.sum(F.col("n") * value).alias("_s"),
+        F.sum(F.col("n") * value * value).alias("_q"),
+        *[quartile(p).alias(name) for name, p in (("q1", 25), ("median", 50), ("q3", 75))],
+    )
+    n = F.col("ratings")
+    squares = (F.col("_q") * n - F.col("_s") * F.col("_s")).cast("double") / (n * (n - F.lit(1.0)))
+    return out.select("genre_name", "ratings", rounded_mean(F.col("_s").cast("long"), n).alias("avg_rating"), F.when(n > 1, F.sqrt(squares) / 10).alias("stddev"), "q1", "median", "q3")
+
+
+def user_rating_bias(rating: DataFrame) -> DataFrame:
+    """Each user's mean offset from the unrounded means of the movies they rated, own ratings included.
+
+    A user's ratings of one movie are summed before they meet the movie's mean. A bias that
+    is only a rounding error of the division is 0.
+    """
+    own = rating.groupBy("user_id", "movie_id").agg(F.count("*").alias("own"), F.sum(tenths(F.col("rating"))).alias("own10"))
+    offset = F.col("own10") / 10 - F.col("own") * F.col("s10") / (F.col("n") * F.lit(10.0))
+    totals = own.join(movie_sums(rating), "movie_id").groupBy("user_id").agg(F.sum("own").alias("ratings"), F.sum(offset).alias("_offset"))
+    bias = F.col("_offset") / F.col("ratings")
+    return totals.select("user_id", "ratings", F.when(F.abs(bias) < 1e-9, 0.0).otherwise(bias).alias("bias"))
+
+
+def box_office_amount(text: Column) -> Column:
+    """``$1,234,567`` as a whole number; null for every other text and for more than 15 digits."""
+    stripped = strip_ws(text)
+    digits = F.regexp_replace(stripped, "[$,]", "")
+    return F.when(stripped.rlike("^\\$[0-9,]+$") & F.length(digits).between(1, 15), digits.cast("long"))
+
+
+def box_office_by_decade(movie: DataFrame) -> DataFrame:
+    """Movies, amounts, and total and median box office per decade of ``movie`` (``movie_id``, ``decade``, ``box_office``).
+
+    For the exact median all amounts are numbered in the order of decade and amount, over
+    range partitions, so no task has to hold a decade. A decade's middle numbers then give it.
+    """
+    amounts = staged(movie.where("decade is not null").select("movie_id", "decade", box_office_amount(F.col("box_office")).alias("amount")), "box-office")
+    totals = amounts.groupBy("decade").agg(
+        F.count("*").alias("movies"), F.count("amount").alias("with_amount"), F.sum(F.col("amount").cast("decimal(20,0)")).cast("decimal(38,0)").alias("total_box_office")
+    )
+    numbered = staged(assign_sequential_ids(amounts.where("amount is not null"), ["decade", "amount", "movie_id"], "place", 0), "box-office-order")
+    bounds = numbered.groupBy("decade").agg(F.min("place").alias("lo"), F.max("place").alias("hi"))
+    middle = bounds.select("decade", F.explode(F.array(F.floor(F.expr("(lo + hi) / 2")), F.ceil(F.expr("(lo + hi) / 2")))).alias("place"))
+    medians = numbered.join(middle, ["decade", "place"]).groupBy("decade").agg(F.avg("amount").alias("median_box_office"))
+    return totals.join(medians, "decade", "left").select("decade", "movies", "with_amount", "total_box_office", "median_box_office")

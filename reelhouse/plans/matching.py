@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.operators import matching
+from reelhouse.operators import matching, reports
 from reelhouse.operators.transform import with_release_year
 from reelhouse.plans.context import Run
 from reelhouse.plans.sql_common import KEPT_MOVIES, MOVIE_ROWS, strip, with_ctes
@@ -93,6 +93,13 @@ def match_outcome_by_decade(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def box_office_by_decade(spark: SparkSession, root: str) -> DataFrame:
+    """Total and median box office of the enriched movies of each release decade."""
+    run = Run(spark, root)
+    accepted = run.enrichment.where(F.col("outcome").isin(*matching.ACCEPTED)).select("movie_id", "box_office")
+    return reports.box_office_by_decade(with_release_year(run.kept_movies).select("movie_id", "decade").join(accepted, "movie_id"))
+
+
 def catalog_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Catalog records whose normalised titles are nearly identical."""
     return matching.catalog_similar_pairs(Run(spark, root).catalog)
@@ -313,3 +320,18 @@ SELECT director, count(*) AS total_movies FROM movie
 WHERE director IS NOT NULL AND director <> ''
 GROUP BY director ORDER BY total_movies DESC, director LIMIT 1""",
 )
+
+BOX_OFFICE_BY_DECADE_SQL = with_ctes(
+    KEPT_MOVIES,
+    MOVIE_ROWS,
+    _CATALOG,
+    _WORDS,
+    _ACCEPTED,
+    body=f"""
+SELECT decade, count(*) AS movies, count(amount) AS with_amount, CAST(sum(amount) AS DECIMAL(38,0)) AS total_box_office,
+       median(amount) AS median_box_office
+FROM (SELECT p.decade, CASE WHEN regexp_full_match(t, '\\$[0-9,]+') AND length(regexp_replace(t, '[$,]', '', 'g')) BETWEEN 1 AND 15
+                            THEN CAST(regexp_replace(t, '[$,]', '', 'g') AS BIGINT) END AS amount
+      FROM (SELECT movie_id, {strip('box_office')} AS t FROM enriched) e JOIN movie_plain p ON e.movie_id = p.movie_id)
+WHERE decade IS NOT NULL GROUP BY decade""",
+)

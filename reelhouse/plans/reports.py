@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from reelhouse.operators import reports
+from reelhouse.operators import audience, reports
 from reelhouse.plans.context import Run
 from reelhouse.plans.sql_common import (
     GENRES,
@@ -129,6 +129,22 @@ def enriched_movie_report(spark: SparkSession, root: str) -> DataFrame:
     return reports.enriched_movie_report(run.movie, run.rating, run.outcomes, run.review)
 
 
+def genre_rating_spread(spark: SparkSession, root: str) -> DataFrame:
+    """Standard deviation and quartiles of the ratings of each genre, next to their mean."""
+    run = Run(spark, root)
+    return reports.genre_rating_spread(run.rating, run.movie_genre, run.genre)
+
+
+def user_rating_bias(spark: SparkSession, root: str) -> DataFrame:
+    """How much each user rates above or below the means of their movies."""
+    return reports.user_rating_bias(Run(spark, root).rating)
+
+
+def movies_rated_together(spark: SparkSession, root: str) -> DataFrame:
+    """The ten movies that share most of each movie's audience."""
+    return audience.movies_rated_together(Run(spark, root).rating)
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 _BASE = (KEPT_MOVIES, KEPT_RATINGS, MOVIE_ROWS)
@@ -265,3 +281,37 @@ ORDER BY c.ratings DESC, c.movie_id LIMIT 20""",
 STREAM_MOVIE_MEANS_SQL = with_ctes(
     *_BASE, body=f"SELECT movie_id, count(*) AS ratings, {mean_double()} AS avg_rating FROM rating GROUP BY movie_id"
 )
+GENRE_RATING_SPREAD_SQL = with_ctes(
+    *_GENRE_BASE,
+    body=f"""
+SELECT genre_name, count(*) AS ratings, {rounded_mean()} AS avg_rating, stddev_samp(CAST(rating AS DOUBLE)) AS stddev,
+       quantile_disc(rating, 0.25) AS q1, quantile_disc(rating, 0.5) AS median, quantile_disc(rating, 0.75) AS q3
+FROM rating r JOIN movie_genre mg ON r.movie_id = mg.movie_id JOIN genre g ON mg.genre_id = g.genre_id
+GROUP BY genre_name""",
+)
+USER_RATING_BIAS_SQL = with_ctes(
+    *_BASE,
+    body="""
+SELECT user_id, count(*) AS ratings, CASE WHEN abs(avg(r.rating - m.mean)) < 1e-9 THEN 0 ELSE avg(r.rating - m.mean) END AS bias
+FROM (SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS rating FROM rating) r
+JOIN (SELECT movie_id, avg(CAST(rating AS DOUBLE)) AS mean FROM rating GROUP BY movie_id) m ON r.movie_id = m.movie_id
+GROUP BY user_id""",
+)
+MOVIES_RATED_TOGETHER_SQL = with_ctes(
+    *_BASE,
+    """
+rater AS (SELECT DISTINCT user_id, movie_id FROM rating),
+raters AS (SELECT movie_id, count(*) AS n FROM rater GROUP BY movie_id),
+shared AS (
+  SELECT a.movie_id, b.movie_id AS other_movie_id, count(*) AS common
+  FROM rater a JOIN rater b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2
+),
+scored AS (
+  SELECT shared.*, common / (a.n + b.n - common) AS overlap
+  FROM shared JOIN raters a ON a.movie_id = shared.movie_id JOIN raters b ON b.movie_id = shared.other_movie_id
+)""",
+    body="""
+SELECT movie_id, rank, other_movie_id, common, overlap FROM (
+  SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY overlap DESC, other_movie_id) AS rank FROM scored)
+WHERE rank <= 10""",
+)
