@@ -22,6 +22,7 @@ from reelhouse.plans.sql_common import (
     with_ctes,
 )
 from reelhouse.session import new_run_dir
+from reelhouse.sources.landed import read_movies_csv, read_ratings_csv
 
 MOVIE_QUARANTINE_COLUMNS = ["src_file", "src_line", "movie_id", "title", "reason"]
 RATING_QUARANTINE_COLUMNS = ["src_file", "src_line", "user_id", "movie_id", "rating", "reason"]
@@ -69,6 +70,22 @@ def quarantine_ratings(spark: SparkSession, root: str) -> DataFrame:
     return run_quarantine_ratings(Run(spark, root))
 
 
+def stage_movies_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All movie lines of CSV files, staged; those with a null or unreadable id also go to a quarantine table."""
+    out = new_run_dir(spark, "movies-csv")
+    lines = stage(read_movies_csv(spark, path), f"{out}/movies")
+    lines.where("movie_id is null").write.parquet(f"{out}/quarantine")
+    return lines
+
+
+def stage_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
+    """All rating lines of CSV files, staged; those with an unreadable field also go to a quarantine table."""
+    out = new_run_dir(spark, "ratings-csv")
+    lines = stage(read_ratings_csv(spark, path), f"{out}/ratings")
+    lines.where("bad_fields > 0").write.parquet(f"{out}/quarantine")
+    return lines
+
+
 def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined lines per table and rule, for the daily data-quality report."""
     run = Run(spark, root)

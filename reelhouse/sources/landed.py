@@ -6,10 +6,10 @@ folder. Raw CSV drops can be read with the same column names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhouse.session import staged
+from reelhouse.sources.csv_drops import read_csv_by_name
 
 MOVIES_COLUMNS = {
     "movie_id": "bigint",
@@ -64,55 +64,30 @@ def read_landed(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_movies_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed, quoted CSV drop of movies (``movieId,title,genres``).
+    """Movie lines of headed CSV files (``movieId,title,genres``), with ``bad_id``.
 
-    Columns are found by name, so reordered files read correctly; the file
-    path and line number become ``src_file`` and ``src_line``. An id that is
-    no number becomes null, which the cleaning rules reject with its line.
-    Titles may hold line breaks, so a task reads a whole file.
+    Titles may hold anything, line breaks included. An id that is not a 64-bit integer
+    becomes null and sets ``bad_id``; a missing one is only null, and the cleaning rules
+    reject both. ``src_file`` and ``src_line`` come from columns of these names, else they
+    are the file's path and the line where the record begins.
     """
-    raw = _read_csv(spark, path, ["movieId", "title", "genres"], multi_line=True)
-    return conform(raw.withColumn("movie_id", F.col("movieId").try_cast("bigint")), MOVIES_COLUMNS)
+    raw = _placed(read_csv_by_name(spark, path, ["movieId", "title", "genres", "src_file", "src_line"]))
+    read = F.col("movieId").try_cast("bigint")
+    return raw.select("src_file", "src_line", read.alias("movie_id"), "title", "genres", (F.col("movieId").isNotNull() & read.isNull()).alias("bad_id"))
 
 
 def read_ratings_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A headed CSV drop of ratings (``userId,movieId,rating,timestamp``).
+    """Rating lines of headed CSV files (``userId,movieId,rating,timestamp``), with ``bad_fields``.
 
-    Cells that are no numbers become null. Large files are read in splits.
+    A field that can't be read as its type becomes null and counts as bad; an empty one is
+    only null. ``src_file`` and ``src_line`` are found as for movies.
     """
-    raw = _read_csv(spark, path, ["userId", "movieId", "rating", "timestamp"], multi_line=False)
-    return conform(
-        raw.select(
-            F.col("userId").try_cast("bigint").alias("user_id"),
-            F.col("movieId").try_cast("bigint").alias("movie_id"),
-            F.col("rating").try_cast("double").alias("rating"),
-            F.col("timestamp").try_cast("bigint").alias("ts"),
-            "src_file",
-            "src_line",
-            F.current_timestamp().alias("landed_at"),
-        ),
-        RATINGS_COLUMNS,
-    )
-
-
-def _read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool) -> DataFrame:
-    """``columns`` as text, ``src_file`` and ``src_line``; the header is line 1.
-
-    A row's line is its place in its split plus the rows of the file's earlier
-    splits. Only the counts, one row per split, are brought together by file.
-    """
-    cells = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, inferSchema=False)
-    tagged = staged(
-        cells.select(
-            *columns,
-            F.col("_metadata.file_path").alias("src_file"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_row"),
-        ),
-        "csv",
-    )
-    splits = tagged.groupBy("src_file", "_split").agg(F.min("_row").alias("_first"), F.count(F.lit(1)).alias("_rows"))
-    earlier = Window.partitionBy("src_file").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    line = F.col("_row") - F.col("_first") + F.col("_before") + 2
-    return tagged.join(splits, ["src_file", "_split"]).select(*columns, "src_file", line.alias("src_line"))
+    types = {"user_id": ("userId", "bigint"), "movie_id": ("movieId", "bigint"), "rating": ("rating", "double"), "ts": ("timestamp", "bigint")}
+    raw = _placed(read_csv_by_name(spark, path, [*(c for c, _ in types.values()), "src_file", "src_line"]))
+    bad = [(F.col(c).isNotNull() & F.col(c).try_cast(t).isNull()).cast("int") for c, t in types.values()]
+    read = [F.col(c).try_cast(t).alias(name) for name, (c, t) in types.items()]
+    return raw.select("src_file", "src_line", *read, F.current_timestamp().alias("landed_at"), sum(bad, F.lit(0)).alias("bad_fields"))
+
+
+def _placed(raw: DataFrame) -> DataFrame:
+    return raw.withColumn("src_file", F.coalesce("src_file", "file")).withColumn("src_line", F.coalesce(F.col("src_line").try_cast("bigint"), "line"))

@@ -1,6 +1,7 @@
 """Remote lookups through an injected transport, review export, CSV drops."""
 
 import json
+import random
 
 from pyspark.sql import functions as F
 
@@ -81,6 +82,31 @@ def test_csv_ratings_keep_lines_across_splits_and_bad_ids(spark, scratch):
     assert by_line == {2: 1, 3: None} | {i: i for i in range(4, 5000)}
 
 
+def test_csv_fields_with_line_breaks_over_many_splits(spark, scratch):
+    from reelhouse.sources.csv_drops import read_csv_by_name
+
+    # Made-up fields with quotes, commas, backslashes, spaces and line breaks; some run over whole splits.
+    r = random.Random(6)
+    bits = ["a", "é", "\n", "\n\n", "\r\n", "\r", '"', '""', ",", "\\", " ", "N/A", "日本", "\t"]
+    text = lambda: "".join(r.choice(bits) for _ in range(r.choice([0, 1, 3, 9, 30])))
+    rows = [(str(i), text(), text()) for i in range(600)] + [("900", "\n" * 5000, "x"), ("901", "long " * 4000, '"')]
+    quoted = lambda x: '"' + x.replace('"', '""') + '"' if any(c in x for c in '",\n\r') else x
+    for name, order, end in (("one.csv", (0, 1, 2), "\n"), ("two.csv", (2, 0, 1), "\r\n")):
+        lines = [",".join(quoted(("id", "title", "note")[k]) for k in order)] + [",".join(quoted(row[k]) for k in order) for row in rows]
+        with open(f"{scratch}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(end.join(lines) + end)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        got = read_csv_by_name(spark, f"{scratch}/*.csv", ["title", "id", "note", "absent"]).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    want = [(i, t or None, n or None, None) for i, t, n in rows]
+    for name in ("one.csv", "two.csv"):
+        assert sorted(((x.id, x.title, x.note, x.absent) for x in got if x.file.endswith(name)), key=repr) == sorted(want, key=repr)
+    assert len({(x.file, x.line) for x in got}) == len(got) == 2 * len(rows)
+
+
 def test_delivered_genre_links_use_the_ids_of_the_target(spark):
     from reelhouse.sources.jdbc import with_target_genres
 
