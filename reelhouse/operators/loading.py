@@ -50,6 +50,21 @@ def assign_sequential_ids(df: DataFrame, order: list[str], id_col: str, start: i
     )
 
 
+def running_sum(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """``df`` with the sum ``name`` of ``value`` over all rows before each row in ``order``, which must be unique.
+
+    Sums run within range partitions, one a task; one row per partition gives what came before it.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = cut(ordered.withColumn("_part", F.spark_partition_id()))
+    sums = tagged.groupBy("_part").agg(F.sum(value).alias("_sum"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)  # as many rows as partitions
+    before = sums.select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_before"))
+    within = Window.partitionBy("_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    total = F.coalesce(F.sum(value).over(within), F.lit(0)) + F.col("_before")
+    return tagged.join(F.broadcast(before), "_part").withColumn(name, total.cast("long")).drop("_part", "_before")
+
+
 def max_id(existing: DataFrame, id_col: str) -> int:
     return existing.agg(F.coalesce(F.max(id_col), F.lit(0))).first()[0]
 

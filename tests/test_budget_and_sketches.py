@@ -1,10 +1,14 @@
 """Budgeted runs, heavy hitters, distinct counts, medians and the rating model."""
 
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from compare import rows_of_spark
 from reelhouse.operators import budget, factorization, sketches
+from reelhouse.plans.budget import match_with_history
+from reelhouse.plans.warehouse import new_warehouse
 
 
 def test_budget_admits_prefix(spark):
@@ -27,7 +31,7 @@ def test_runs_converge_to_unlimited(spark):
         return spark.createDataFrame(state, schema)
 
     def append(d):
-        state.extend(tuple(r) for r in d.collect())
+        state.extend(tuple(r) for r in d.select("movie_id", "outcome", "catalog_id", "score", "run").collect())
 
     assert budget.run_until_done(df, read, append, budget=10, max_runs=2) == 2
     budget.run_until_done(df, read, append, budget=10)
@@ -35,6 +39,33 @@ def test_runs_converge_to_unlimited(spark):
     assert max(r[4] for r in state) > 2
 
 
+def test_planned_runs_equal_one_run_at_a_time(spark):
+    r = random.Random(1)
+    rows = [(i * 3, f"f{i % 7}", i, r.randint(1, 3)) for i in range(700)]
+    want, run, spent = {}, 1, 0
+    for i, _, _, cost in sorted(rows, key=lambda x: x[1:3]):
+        if spent >= 10:
+            run, spent = run + 1, 0
+        want[i] = (run, spent)
+        spent += cost
+    df = spark.createDataFrame(rows, "movie_id long, src_file string, src_line long, cost int").repartition(6)
+    assert {x.movie_id: (x.run, x.spent_before) for x in budget.plan_runs(df, 10).collect()} == want and run > 100
+    assert budget.plan_runs(df.limit(0), 10).isEmpty()
+
+
+def test_history_of_a_stopped_sequence_of_runs(spark):
+    names = list(budget.OUTCOME_COST)
+    rows = [(i, "f", i, names[i % 5], None, None, budget.OUTCOME_COST[names[i % 5]]) for i in range(1500)]
+    costed = spark.createDataFrame(rows, "movie_id long, src_file string, src_line long, outcome string, catalog_id long, score double, cost int")
+    whole, stopped = (new_warehouse(spark, "test-history") for _ in range(2))
+    assert match_with_history(whole, costed) == 4
+    assert match_with_history(stopped, costed, max_runs=1) == 1
+    first = rows_of_spark(stopped.read("match_history"))
+    assert match_with_history(stopped, costed) == 3 and match_with_history(stopped, costed) == 0
+    history = rows_of_spark(stopped.read("match_history"))
+    assert history == rows_of_spark(whole.read("match_history")) and set(first) < set(history) and len(history) == 1500
+
+
 def test_heavy_hitters_on_skew(spark):
     # One movie holds a third of all rows; the rest are spread thin.
     rows = [(1,)] * 3000 + [(2,)] * 120 + [(i,) for i in range(10, 5890)] + [(3,)] * 85
