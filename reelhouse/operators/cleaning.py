@@ -188,6 +188,36 @@ def ignored_rating_corrections(ratings: DataFrame, kept_movies: DataFrame, kept:
 
 
 
+def _per_file(lines: DataFrame, kept: DataFrame) -> DataFrame:
+    """The fate of all lines per file from ``lines`` (``src_file``, ``landed``, ``lines``, ``valid``) and the kept lines."""
+    held = kept.groupBy("src_file").agg(F.count("*").alias("kept"))
+    totals = lines.groupBy("src_file").agg(*[F.sum(c).alias(c) for c in ("landed", "lines", "valid")])
+    kept_lines = F.coalesce("kept", F.lit(0))
+    return totals.join(held, "src_file", "left").select(
+        "src_file",
+        "landed",
+        (F.col("landed") - F.col("lines")).alias("copies"),
+        (F.col("lines") - F.col("valid")).alias("quarantined"),
+        (F.col("valid") - kept_lines).alias("ignored"),
+        kept_lines.alias("kept"),
+    )
+
+
+def movie_line_fates(movies: DataFrame, kept: DataFrame) -> DataFrame:
+    """``landed`` lines per file, and how many are copies, quarantined, ignored or kept; each line is one of these."""
+    ok = (~_any_broken(movie_rules())).cast("int")
+    lines = movies.groupBy("src_file", "src_line").agg(F.count("*").alias("landed"), F.max(ok).alias("valid"))
+    return _per_file(lines.withColumn("lines", F.lit(1)), kept)
+
+
+def rating_line_fates(ratings: DataFrame, kept_movies: DataFrame, kept: DataFrame) -> DataFrame:
+    """The same for rating lines. Lines are summed by file and movie before their movie is looked up."""
+    ok = (~_any_broken([r for r in rating_rules() if r[0] != "unknown_movie"])).cast("int")
+    lines = ratings.groupBy("src_file", "src_line").agg(F.count("*").alias("landed"), F.max(ok).alias("valid"), F.max("movie_id").alias("movie_id"))
+    summed = lines.groupBy("src_file", "movie_id").agg(F.sum("landed").alias("landed"), F.count("*").alias("lines"), F.sum("valid").alias("valid"))
+    return _per_file(_with_known_movie(summed, kept_movies).withColumn("valid", F.when(F.col("_known"), F.col("valid")).otherwise(0)), kept)
+
+
 def stamp_load_time(ratings: DataFrame, now) -> DataFrame:
     """Give lines landed without a time column the load time as rating time.
 
@@ -202,9 +232,13 @@ def stamp_load_time(ratings: DataFrame, now) -> DataFrame:
 def clean_ratings_at(ratings: DataFrame, kept_movies: DataFrame, now) -> DataFrame:
     """Kept ratings of lines landed without a time column, stamped with ``now``.
 
-    The conflict key then leaves the first valid line per user and movie.
+    The conflict key then leaves the first valid line per user and movie. As in
+    :func:`clean_ratings`, the movie is looked up after that.
     """
     has_ts = "ts" in ratings.columns
-    valid = stamp_load_time(valid_rating_lines(ratings, kept_movies, require_ts=has_ts), now)
+    rules = [r for r in rating_rules(require_ts=has_ts) if r[0] != "unknown_movie"]
+    valid = ratings.where(~_any_broken(rules)).withColumn("rating_value", to_rating(F.col("rating")))
+    valid = valid.withColumn("rating_ts", epoch_to_timestamp_ntz(F.col("ts"))) if has_ts else stamp_load_time(valid, now)
     first = first_per_key(valid, ["user_id", "movie_id", "rating_ts"], ["rating_value"])
-    return first.select("user_id", "movie_id", F.col("rating_value").alias("rating"), "rating_ts", "src_file", "src_line")
+    known = first.join(kept_movies.select("movie_id"), "movie_id", "left_semi")
+    return known.select("user_id", "movie_id", F.col("rating_value").alias("rating"), "rating_ts", "src_file", "src_line")

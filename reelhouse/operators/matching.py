@@ -30,6 +30,8 @@ DUPLICATE_MIN_JACCARD = Fraction(4, 5)
 
 ACCEPTED = ("exact", "title")
 REVIEWED = ("review_title", "review_search")
+# What a person's decision makes of a reviewed movie.
+SUGGESTION_ACCEPTED, SUGGESTION_REJECTED = "accepted", "rejected"
 # Lookups each outcome costs: the number of tiers it tried.
 OUTCOME_COST = {"exact": 1, "title": 2, "review_title": 2, "review_search": 3, "unmatched": 3}
 

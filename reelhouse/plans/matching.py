@@ -9,8 +9,8 @@ from reelhouse.operators import matching, reports
 from reelhouse.operators.transform import with_release_year
 from reelhouse.plans.context import Run
 from reelhouse.plans.sql_common import KEPT_MOVIES, MOVIE_ROWS, strip, with_ctes
-from reelhouse.session import new_run_dir
-from reelhouse.sources.review_export import write_review
+from reelhouse.session import new_run_dir, staged
+from reelhouse.sources.review_export import REVIEW_KEYS, read_review, write_review
 from reelhouse.sources.warehouse import Warehouse
 
 
@@ -67,9 +67,19 @@ def review_queue(spark: SparkSession, root: str) -> DataFrame:
     out = new_run_dir(spark, "review-queue")
     queue = run.review
     queue.write.parquet(f"{out}/review_queue")
-    staged = spark.read.parquet(f"{out}/review_queue")
-    write_review(staged, f"{out}/review_json")
-    return staged
+    stored = spark.read.parquet(f"{out}/review_queue")
+    write_review(stored, f"{out}/review_json")
+    return stored
+
+
+def review_queue_export(spark: SparkSession, root: str) -> DataFrame:
+    """The review queue as this run's JSON lines hold it; an empty queue writes no files."""
+    queue = staged(Run(spark, root).review, "review-queue")
+    if queue.isEmpty():
+        return queue.select(*REVIEW_KEYS.values())
+    path = f"{new_run_dir(spark, 'review-export')}/review_json"
+    write_review(queue, path)
+    return read_review(spark, path)
 
 
 def apply_enrichment(spark: SparkSession, root: str) -> DataFrame:

@@ -121,6 +121,14 @@ def ignored_rating_corrections(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.ignored_rating_corrections(run.ratings, run.kept_movies, run.kept_lines)
 
 
+def landing_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """What became of the landed lines of each file, to prove that loading loses nothing."""
+    run = Run(spark, root)
+    movies = cleaning.movie_line_fates(run.movies, run.kept_movies).withColumn("table_name", F.lit("movie"))
+    ratings = cleaning.rating_line_fates(run.ratings, run.kept_movies, run.kept_lines).withColumn("table_name", F.lit("rating"))
+    return movies.unionByName(ratings).select("table_name", "src_file", "landed", "copies", "quarantined", "ignored", "kept")
+
+
 # -- reference SQL (DuckDB) ---------------------------------------------------
 
 CLEAN_MOVIES_SQL = with_ctes(KEPT_MOVIES, body="SELECT * FROM kept_movies")
@@ -166,3 +174,24 @@ WHERE (v.src_file <> k.src_file OR v.src_line <> k.src_line) AND v.rating_value
 STREAM_RATING_LOAD_SQL = with_ctes(
     KEPT_MOVIES, KEPT_RATINGS, body="SELECT user_id, movie_id, rating, rating_ts FROM kept_lines"
 )
+LANDING_RECONCILIATION_SQL = with_ctes(
+    KEPT_MOVIES,
+    KEPT_RATINGS,
+    MOVIE_QUARANTINE,
+    RATING_QUARANTINE,
+    """
+landed AS (
+  SELECT 'movie' AS table_name, src_file, src_line, count(*) AS n FROM movies GROUP BY ALL
+  UNION ALL SELECT 'rating', src_file, src_line, count(*) FROM ratings GROUP BY ALL
+),
+bad AS (
+  SELECT DISTINCT 'movie' AS table_name, src_file, src_line FROM movie_quarantine
+  UNION ALL SELECT DISTINCT 'rating', src_file, src_line FROM rating_quarantine
+),
+held AS (SELECT 'movie' AS table_name, src_file, src_line FROM kept_movies UNION ALL SELECT 'rating', src_file, src_line FROM kept_lines)""",
+    body="""
+SELECT l.table_name, l.src_file, CAST(sum(n) AS BIGINT) AS landed, CAST(sum(n - 1) AS BIGINT) AS copies, count(b.src_line) AS quarantined,
+       count(*) FILTER (WHERE b.src_line IS NULL AND h.src_line IS NULL) AS ignored, count(h.src_line) AS kept
+FROM landed l LEFT JOIN bad b USING (table_name, src_file, src_line) LEFT JOIN held h USING (table_name, src_file, src_line)
+GROUP BY l.table_name, l.src_file""",
+)

@@ -221,6 +221,42 @@ def delete_movie_cascade(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
 
 
+def delete_user_genre_cascade(spark: SparkSession, root: str) -> DataFrame:
+    """Delete every tenth user and the placeholder genre, with all rows that refer to them."""
+    wh, _ = loaded(spark, root, "delete-users")
+    before = {t: wh.count(t) for t in LOAD_ORDER}
+    delete_rows(wh, "user_t", wh.read("user_t").where(F.col("user_id") % 10 == 0))
+    delete_rows(wh, "genre", wh.read("genre").where(F.col("genre_name") == "(no genres listed)"))
+    rows = [(t, before[t] - wh.count(t), wh.count(t)) for t in LOAD_ORDER]
+    return spark.createDataFrame(rows, "table_name string, rows_removed bigint, rows_left bigint")
+
+
+def apply_decisions(wh: Warehouse, decisions: DataFrame, catalog: DataFrame) -> None:
+    """Bring a person's ``decisions`` (``movie_id``, ``accepted``) on the review queue into the warehouse.
+
+    The match state keeps each decision, so it is written first; everything else follows from
+    it, and a stopped or repeated call ends in the same state. Suggested records fill null
+    attributes of accepted movies. Decided movies leave the queue. Decisions on movies that
+    aren't in doubt change nothing; of several on one movie, a rejection counts.
+    """
+    wh.schemas.update(DAILY_TABLES)
+    wh.create(list(DAILY_TABLES))
+    state = wh.read("match_state")
+    made = decisions.where("accepted is not null").groupBy("movie_id").agg(F.min("accepted").alias("accepted"))
+    in_doubt = F.col("outcome").isin(*matching.REVIEWED) & F.col("accepted").isNotNull()
+    decided = state.join(made, "movie_id", "left").withColumn("_new", F.when(in_doubt, F.when(F.col("accepted"), matching.SUGGESTION_ACCEPTED).otherwise(matching.SUGGESTION_REJECTED)))
+    if not decided.where("_new is not null").isEmpty():
+        wh.replace("match_state", decided.withColumn("outcome", F.coalesce("_new", "outcome")))
+        state = wh.read("match_state")
+    accepted = state.where(F.col("outcome") == matching.SUGGESTION_ACCEPTED).join(catalog, "catalog_id").select("movie_id", "director", "plot", "box_office")
+    stored = wh.read("movie")
+    if not loading.fillable(stored, accepted).isEmpty():
+        wh.replace("movie", loading.fill_missing(stored, accepted))
+    open_ = state.where(F.col("outcome").isin(*matching.REVIEWED))
+    if not wh.read("review").join(open_, "movie_id", "left_anti").isEmpty():
+        wh.replace("review", wh.read("review").join(open_, "movie_id", "left_semi"))
+
+
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated keys and orphan references in a freshly loaded warehouse."""
     wh, _ = loaded(spark, root, "key-check")
