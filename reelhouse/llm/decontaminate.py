@@ -3,7 +3,7 @@
 An item is found where a window of the document, as long as the item, has nearly the same
 word shingles. Such a window must hold some of the item's shingles, so only windows that a
 shared shingle lines up with an item are looked at. Each gets a SimHash fingerprint of 64
-bits. Fingerprints are cut into one block more than the radius has bits: two fingerprints
+bits, to be compared with that of the item. Fingerprints are cut into one block more than the radius has bits: two fingerprints
 within the radius agree in a whole block, so joining on blocks misses none of them. The
 pairs that remain are compared exactly, each shingle weighted by how often it occurs.
 Everything is a DataFrame expression.
@@ -73,25 +73,27 @@ def find_items(docs: DataFrame, items: DataFrame, similarity: float = SIMILARITY
 
     Returns ``doc_id``, ``item_id``, ``start`` (number of the window's first word),
     ``n_words`` and ``similarity`` (at least ``similarity``; of equal windows the first).
+    A window at the end of a text may be shorter than the item.
     Letter case and white space don't matter. Items of fewer than five words, null texts
     and rows without an id are never found; repeated rows count once. Other columns are ignored.
     """
     known = items.where("item_id is not null").select("item_id", _shingles().alias("item")).where("size(item) > 0").distinct()
     known = staged(known, "items")
     places = known.select("item_id", F.size("item").alias("n"), F.posexplode("item").alias("offset", "s"))
-    hits = _each_shingle(docs.where("doc_id is not null")).join(staged(places.select("s", "n", "offset").distinct(), "item-shingles"), "s")
-    windows = hits.select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n").distinct()
-    wanted = staged(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("windows")), "windows")
+    hits = _each_shingle(docs.where("doc_id is not null")).join(staged(places.distinct(), "item-shingles"), "s")
+    windows = hits.select("doc_id", F.greatest(F.col("at") - F.col("offset"), F.lit(0)).alias("start"), "n", "item_id").distinct()
+    wanted = staged(windows.groupBy("doc_id").agg(F.collect_list(F.struct("start", "n", "item_id")).alias("windows")), "windows")
     again = docs.select("doc_id", "text").join(wanted, "doc_id").select("doc_id", "windows", _shingles().alias("all"))
-    cut = again.select("doc_id", F.expr("inline(transform(windows, w -> struct(w.start as start, w.n as n, slice(all, w.start + 1, w.n) as shingles)))"))
+    cut = again.select("doc_id", F.expr("inline(transform(windows, w -> struct(w.start as start, w.n as n, w.item_id as item_id, slice(all, w.start + 1, w.n) as shingles)))"))
     cut = staged(cut.where("size(shingles) > 0"), "window-shingles")
-    ours = _fingerprints(cut, ["doc_id", "start", "n"]).select("*", F.inline(_blocks(radius)))
+    window = ["doc_id", "start", "n", "item_id"]
+    ours = _fingerprints(cut, window).select("*", F.inline(_blocks(radius)))
     theirs = _fingerprints(known.select("item_id", F.size("item").alias("n"), F.col("item").alias("shingles")), ["item_id", "n"])
     theirs = theirs.select("item_id", "n", F.inline(_blocks(radius)), F.col("fingerprint").alias("other"))
-    near = ours.join(theirs, ["n", "block", "value"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
-    pairs = near.select("doc_id", "start", "n", "item_id").distinct().join(cut, ["doc_id", "start", "n"]).join(known, "item_id")
+    near = ours.join(theirs, ["item_id", "n", "block", "value"]).where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("other"))) <= radius)
+    pairs = near.select(*window).distinct().join(cut, window).join(known, "item_id")
     count = lambda a: f"size(filter({a}, x -> x = s))"
     both = F.expr(f"aggregate(array_intersect(shingles, item), 0, (t, s) -> t + least({count('shingles')}, {count('item')}))")
     scored = pairs.withColumn("both", both).withColumn("similarity", F.col("both") / (F.size("shingles") + F.size("item") - F.col("both")))
-    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), "n")).alias("b"))
+    best = scored.where(F.col("similarity") >= similarity).groupBy("doc_id", "item_id").agg(F.max(F.struct("similarity", (-F.col("start")).alias("before"), F.size("shingles").alias("n"))).alias("b"))
     return best.select("doc_id", "item_id", (-F.col("b.before")).alias("start"), (F.col("b.n") + SHINGLE_WORDS - 1).alias("n_words"), "b.similarity")
