@@ -9,7 +9,9 @@ values of reliable patterns are finds, and count as seeds in the next round.
 
 from __future__ import annotations
 
+import hashlib
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -81,15 +83,26 @@ def possible_kinds(token: str) -> list[str]:
     return ["card"] * (12 <= digits <= 19) + ["phone"] * (7 <= digits <= 15)
 
 
-def patterns(text: str, start: int, end: int) -> list[str]:
-    """The one and two words before a token, and those after it."""
-    before = _WORD.findall(text[max(0, start - 60) : start].lower())[-2:]
-    after = _WORD.findall(text[end : end + 60].lower())[:2]
-    return [f"{' '.join(before[-n:])} _" for n in range(1, len(before) + 1)] + [f"_ {' '.join(after[:n])}" for n in range(1, len(after) + 1)]
+class Context:
+    """The words of a text, to look up which stand around a token."""
+
+    def __init__(self, text: str):
+        self.text, spans = text, [m.span() for m in _WORD.finditer(text)]
+        self.starts, self.ends = [s for s, _ in spans], [e for _, e in spans]
+
+    def _words(self, first: int, last: int) -> list[str]:
+        return [self.text[s:e].lower() for s, e in zip(self.starts[max(first, 0) : last], self.ends[max(first, 0) : last])]
+
+    def patterns(self, start: int, end: int) -> list[str]:
+        """The one and two words before a token, and those after it."""
+        stop, begin = bisect_right(self.ends, start), bisect_left(self.starts, end)
+        before, after = self._words(stop - 2, stop), self._words(begin, begin + 2)
+        return [f"{' '.join(before[-n:])} _" for n in range(1, len(before) + 1)] + [f"_ {' '.join(after[:n])}" for n in range(1, len(after) + 1)]
 
 
 def identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
     """Identifier-like tokens with their patterns, possible kinds, and the kind where a known format overlaps them."""
+    context = None
     for m in _TOKEN.finditer(text):
         token = m[0].rstrip(_EDGE)
         end = m.start() + len(token)
@@ -99,7 +112,8 @@ def identifiers(text: str, known: list[tuple[str, int, int]]) -> Iterator[dict]:
         kind = next((k for k, s, e in known if s < end and start < e), None)
         kinds = sorted({*possible_kinds(token), *([kind] if kind else [])})
         if kinds:
-            yield {"patterns": patterns(text, start, end), "value": token[:200], "kinds": kinds, "kind": kind, "start": start, "end": end}
+            context = context or Context(text)
+            yield {"patterns": context.patterns(start, end), "value": hashlib.sha256(token.encode()).hexdigest(), "kinds": kinds, "kind": kind, "start": start, "end": end}
 
 
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -96,6 +96,13 @@ def test_words_around_a_number_find_other_ways_to_write_it(spark):
     assert got[52] == [("phone", "019 555.7713")] and got[53] == []
 
 
+def test_long_values_and_words_count_as_a_whole():
+    # Made-up addresses that differ after 300 characters only, behind a word of 80 letters.
+    word, name = "long" * 20, "x" * 300
+    first, second = (next(pii.identifiers(f"mail {word} {name}{k}@example.com now", [])) for k in (1, 2))
+    assert first["value"] != second["value"] and first["patterns"] == second["patterns"] == [f"{word} _", f"mail {word} _", "_ now"]
+
+
 def test_secrets_come_from_candidates_only(spark):
     # Made-up credentials.
     rows = [(1, 'API_KEY = "abc123xyz" and AKIA' + "A1" * 9), (2, "é " + "0f" * 12), (3, None), (4, "token: abc")]
