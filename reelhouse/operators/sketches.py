@@ -1,7 +1,7 @@
 """Bounded-memory summaries of the rating fact.
 
-* Distinct raters per movie: a HyperLogLog++ sketch per movie, exact for
-  movies whose estimate is small (where a relative error is most visible).
+* Distinct raters per movie: a HyperLogLog sketch per movie, which counts
+  small audiences almost exactly.
 * Genre medians: ratings take at most 51 values (0.0 to 5.0 in tenths), so
   a histogram per genre gives the median exactly, after collapsing to one
   row per movie and value before the fan-out to genres.
@@ -24,24 +24,14 @@ from pyspark.sql import functions as F
 
 from reelhouse.session import cut
 
-HLL_RSD = 0.01
-EXACT_BELOW = 1000
+#: Power of two of a sketch's buckets: errors of about 0.8 percent, and almost none for small counts.
+HLL_BUCKETS = 14
 
 
-def approx_distinct_raters(rating: DataFrame, rsd: float = HLL_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_raters(rating: DataFrame, buckets: int = HLL_BUCKETS) -> DataFrame:
     """Estimated distinct users per movie: ``movie_id, raters_est``."""
-    est = rating.groupBy("movie_id").agg(F.approx_count_distinct("user_id", rsd).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select("movie_id")
-    exact = (
-        rating.select("movie_id", "user_id")
-        .join(small, "movie_id", "left_semi")
-        .distinct()
-        .groupBy("movie_id")
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    return est.join(exact, "movie_id", "left").select(
-        "movie_id", F.coalesce("_exact", "_est").cast("long").alias("raters_est")
-    )
+    sketch = F.hll_sketch_agg("user_id", F.lit(buckets))
+    return rating.groupBy("movie_id").agg(F.hll_sketch_estimate(sketch).cast("long").alias("raters_est"))
 
 
 def genre_medians(rating: DataFrame, movie_genre: DataFrame, genre: DataFrame) -> DataFrame:

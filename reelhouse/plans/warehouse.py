@@ -317,8 +317,8 @@ def load_ratings_by_day(wh: Warehouse, run: Run, days_per_job: int = 366, stop_a
         if stop_after_jobs is not None and jobs >= stop_after_jobs:
             return
         chunk = pending[i : i + days_per_job]
-        # The range of file names reaches the scan; the day itself doesn't.
-        files = F.col("src_file").between(f"ratings/{chunk[0]}/", f"ratings/{chunk[-1]}0")
+        # The range of file names reaches the scan; the day itself doesn't. Files named otherwise have the day "".
+        files = F.col("src_file").between(f"ratings/{chunk[0]}/", f"ratings/{chunk[-1]}0") if chunk[0] else F.lit(True)
         batch = lines.where(files & F.col("_day").isin(chunk)).drop("_day")
         quarantine = cleaning.quarantine_ratings(batch, run.kept_movies)
         wh.append("quarantine_rating", loading.new_rows(quarantine, wh.read("quarantine_rating"), ["src_file", "src_line", "reason"]))

@@ -1,9 +1,12 @@
 """Load rules: batch gate, incremental day loads, integrity reports."""
 
+import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from fixture import CATALOG, MOVIES, write_landed
-from reelhouse.operators import integrity
+from reelhouse.operators import cleaning, integrity
 from reelhouse.plans import warehouse
 from reelhouse.plans.context import Run
 
@@ -30,8 +33,6 @@ def test_incremental_resumes_and_equals_full_load(spark, scratch):
     ratings = [(1, 1, 4.0, 100), (2, 2, 3.0, 200), (1, 1, 1.0, 100), (3, 3, 5.0, 300), (1, 1, 2.5, 400)]
     root = write_landed(spark, scratch, ratings=ratings)
     lines = spark.read.parquet(f"{root}/ratings.parquet")
-    from pyspark.sql import functions as F
-
     day = F.concat(F.lit("ratings/2001-09-1"), (F.col("src_line") % 3).cast("string"), F.lit("/drop-0.csv"))
     lines.withColumn("src_file", day).write.parquet(f"{root}/ratings_by_day.parquet")
     spark.read.parquet(f"{root}/ratings_by_day.parquet").write.mode("overwrite").parquet(f"{scratch}/r2")
@@ -88,3 +89,21 @@ def test_key_and_row_violations(spark):
     assert ("rating", "orphan", "2") in keys
     rows = {(r.table_name, r.rule) for r in integrity.row_violations(t).collect()}
     assert {("movie", "null_title"), ("movie", "director_too_long"), ("movie", "box_office_too_long")} <= rows
+
+
+def test_files_without_a_landing_day_are_loaded_too(spark, scratch):
+    root = write_landed(spark, f"{scratch}/a")
+    lines = spark.read.parquet(f"{root}/ratings.parquet")
+    lines.withColumn("src_file", F.when(F.col("src_line") > 5, "other/drop.csv").otherwise(F.col("src_file"))).write.parquet(f"{scratch}/b/ratings.parquet")
+    spark.read.parquet(f"{root}/movies.parquet").write.parquet(f"{scratch}/b/movies.parquet")
+    wh = warehouse.new_warehouse(spark, "test-names")
+    warehouse.load_ratings_by_day(wh, Run(spark, f"{scratch}/b"))
+    assert wh.count("rating") == 8
+
+
+def test_lines_without_time_keep_the_first_rating_of_a_known_movie(spark):
+    rows = [(1, 1, 4.0, "f", 2), (1, 1, 2.0, "f", 1), (1, 9, 3.0, "f", 3), (2, 1, 9.0, "f", 4), (None, 1, 3.0, "f", 5)]
+    ratings = spark.createDataFrame(rows, "user_id long, movie_id long, rating double, src_file string, src_line long")
+    now = dt.datetime(2026, 1, 2, 3, 4, 5)
+    kept = cleaning.clean_ratings_at(ratings, spark.createDataFrame([(1,)], "movie_id long"), now).collect()
+    assert [tuple(r) for r in kept] == [(1, 1, Decimal("2.0"), now, "f", 1)]
