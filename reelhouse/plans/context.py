@@ -91,16 +91,15 @@ class Run:
     def movie_genre(self) -> DataFrame:
         return loading.bridge_rows(self.genre_tokens, self.genre)
 
+    @cached_property
+    def no_attributes(self) -> DataFrame:
+        """Kept movies with null catalog attributes, for loads without a catalog."""
+        return self.kept_movies.select("movie_id", *[F.lit(None).cast("string").alias(c) for c in ("director", "plot", "box_office")])
+
     @cached_property
     def movie_plain(self) -> DataFrame:
         """Movie rows without catalog attributes, for reports that need none."""
-        none = self.kept_movies.select(
-            "movie_id",
-            F.lit(None).cast("string").alias("director"),
-            F.lit(None).cast("string").alias("plot"),
-            F.lit(None).cast("string").alias("box_office"),
-        )
-        return loading.movie_rows(self.kept_movies, none)
+        return loading.movie_rows(self.kept_movies, self.no_attributes)
 
     @cached_property
     def movie(self) -> DataFrame:

@@ -17,6 +17,7 @@ from reelhouse.plans.context import Run
 from reelhouse.plans.sql_common import GENRES, KEPT_MOVIES, KEPT_RATINGS, MOVIE_QUARANTINE, RATING_QUARANTINE, with_ctes
 from reelhouse.plans.staging import run_quarantine_movies, run_quarantine_ratings
 from reelhouse.session import new_run_dir, staged
+from reelhouse.sources.bulk_files import read_bulk_files, write_bulk_files
 from reelhouse.sources.review_export import write_review
 from reelhouse.sources.warehouse import LOAD_ORDER, WAREHOUSE_TABLES, Warehouse
 from reelhouse.streaming.jobs import STREAM_TABLES
@@ -157,6 +158,13 @@ def publish_reviews(wh: Warehouse, queue: DataFrame) -> None:
         wh.append("review", reviews)
 
 
+def match_pending(wh: Warehouse, run: Run) -> None:
+    """Match the movies that have no match state yet and store their outcomes."""
+    state = wh.read("match_state")
+    outcomes = matching.match_cascade(budget.pending(run.movie_keys, state), run.catalog)
+    wh.append("match_state", outcomes.withColumn("run", F.lit(loading.max_id(state, "run") + 1)))
+
+
 def run_day(wh: Warehouse, run: Run) -> None:
     """Bring a warehouse, new or in use, up to date with the landed tables.
 
@@ -168,9 +176,7 @@ def run_day(wh: Warehouse, run: Run) -> None:
     wh.create(list(DAILY_TABLES))
     store_quarantine(wh, run)
 
-    state = wh.read("match_state")
-    outcomes = matching.match_cascade(budget.pending(run.movie_keys, state), run.catalog)
-    wh.append("match_state", outcomes.withColumn("run", F.lit(loading.max_id(state, "run") + 1)))
+    match_pending(wh, run)
     state = wh.read("match_state")
     load_all(wh, run, matching.apply_enrichment(run.movie_keys, state, run.catalog))
     publish_reviews(wh, matching.review_queue(state, run.movie_keys, run.catalog))
@@ -257,6 +263,14 @@ def apply_decisions(wh: Warehouse, decisions: DataFrame, catalog: DataFrame) ->
         wh.replace("review", wh.read("review").join(open_, "movie_id", "left_semi"))
 
 
+def export_warehouse_files(spark: SparkSession, root: str) -> DataFrame:
+    """The five tables written as files for a database's bulk loader, and every record read back from them."""
+    wh, _ = loaded(spark, root, "bulk-export")
+    path = f"{wh.root}/bulk_files"
+    write_bulk_files(tables_of(wh), path)
+    return read_bulk_files(spark, path, LOAD_ORDER)
+
+
 def key_violations(spark: SparkSession, root: str) -> DataFrame:
     """Repeated keys and orphan references in a freshly loaded warehouse."""
     wh, _ = loaded(spark, root, "key-check")
@@ -272,13 +286,7 @@ def row_violations(spark: SparkSession, root: str) -> DataFrame:
 def fill_missing_enrichment(spark: SparkSession, root: str) -> DataFrame:
     """Load movies with no catalog, then merge accepted matches into null attributes only."""
     run, wh = Run(spark, root), new_warehouse(spark, "fill-missing")
-    nothing = run.kept_movies.select(
-        "movie_id",
-        F.lit(None).cast("string").alias("director"),
-        F.lit(None).cast("string").alias("plot"),
-        F.lit(None).cast("string").alias("box_office"),
-    )
-    append_movies(wh, run, nothing)
+    append_movies(wh, run, run.no_attributes)
     wh.replace("movie", loading.fill_missing(wh.read("movie"), run.enrichment))
     return wh.read("movie")
 
