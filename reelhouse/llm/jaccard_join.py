@@ -9,10 +9,12 @@ lower-cased) have a similarity of at least 0.8. The join is exact:
 2. Linked documents share a shingle among the rarest fifth of each. Documents that
    meet there are compared with one of them first, which settles most groups of
    near copies in one pass.
-3. What meets and isn't connected yet goes through an R-tree of count vectors: each
-   shingle is hashed to one of 32 groups, the group counts are a document's point,
-   and the sum of the smaller coordinates bounds the overlap from above, for points
-   as for the boxes around them. Surviving pairs are verified on the full sets.
+3. What meets and isn't connected yet goes through an R-tree of count vectors.
+
+Each shingle is hashed to one of 32 groups, and the group counts are a document's point.
+The sum of the smaller coordinates bounds the overlap from above, for points as for the
+boxes around them. Every pair of both steps has to pass that bound before its full sets
+are compared.
 
 Pairs within a connected group are never listed, so a group of any size costs about
 as much as its rows.
@@ -92,8 +94,14 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([b.column("id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["id", "n", "keys", "point", "rare"])
 
 
+def _stacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return np.array([np.frombuffer(x.as_buffer(), np.int32) for x in points]).reshape(-1, GROUPS)
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for b in batches:
+        bound = np.minimum(_stacked(b.column("point_a")), _stacked(b.column("point_b"))).sum(axis=1)
+        b = b.filter(pa.array(_enough(bound, np.asarray(b.column("n_a")) + np.asarray(b.column("n_b")))))
         keep = []
         for m, n, x, y in zip(b.column("n_a").to_pylist(), b.column("n_b").to_pylist(), b.column("keys_a"), b.column("keys_b")):
             both = np.concatenate([np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)])
@@ -104,7 +112,7 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    side = lambda x: sets.select(F.col("id").alias(x), F.col("n").alias(f"n_{x}"), F.col("keys").alias(f"keys_{x}"))
+    side = lambda x: sets.select(F.col("id").alias(x), *[F.col(c).alias(f"{c}_{x}") for c in ("n", "point", "keys")])
     fits = F.expr(f"100 * least(n_a, n_b) >= {PERCENT} * greatest(n_a, n_b)")
     return pairs.join(side("a"), "a").join(side("b"), "b").where(fits).mapInArrow(_linked, "a long, b long")
 
@@ -162,7 +170,7 @@ def _enough(overlap, sizes):
 def _search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
     """Pairs of one block with another that may link and aren't connected yet."""
     ids, part, sizes = (np.asarray(table.column(c)) for c in ("id", "component", "n"))
-    points = np.stack([np.frombuffer(x.as_buffer(), np.int32) for x in table.column("point")])
+    points = _stacked(table.column("point"))
     _, left, right = (k.as_py() for k in key)
     second = np.asarray(table.column("second"))
     sides = [np.flatnonzero(~second), np.flatnonzero(second)] if left != right else [np.arange(len(ids))] * 2
