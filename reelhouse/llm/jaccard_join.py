@@ -6,9 +6,10 @@ lower-cased) have a similarity of at least 0.8. The join is exact:
 1. Shingles that only one document holds can't be part of an overlap, so only the
    others, with their document frequency, are kept, and only documents for which
    they are enough (``exchange``). Equal sets are then joined as one.
-2. Linked documents share a shingle among the rarest fifth of each. Documents that
-   meet there are compared with one of them first, which settles most groups of
-   near copies in one pass.
+2. Linked documents share a shingle among the rarest fifth of the larger set and the
+   rarest ninth of the smaller one, its leading shingles. Documents that meet there are
+   compared with one of them first, which settles most groups of near copies in one pass.
+   A shingle that leads no set is left out, however many documents hold it.
 3. What meets and isn't connected yet goes through an R-tree of count vectors.
 
 Each shingle is hashed to one of 32 groups, and the group counts are a document's point.
@@ -78,7 +79,7 @@ def _summaries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The sorted set, count vector and rarest shingles of each document."""
+    """The sorted set, count vector and rarest shingles of each document; the first ``leading`` of these lead."""
     for b in batches:
         rows = []
         for key, number, n in zip(b.column("keys"), b.column("numbers"), b.column("n").to_pylist()):
@@ -86,12 +87,13 @@ def _points(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             numbers = np.frombuffer(number.as_buffer(), np.int32)[at]
             needed = -(-n * PERCENT // 100)
             rare = max(0, len(keys) - needed + 1)  # shingles of this document alone come before all others
+            leading = max(0, len(keys) + 1 - -(-n * 2 * PERCENT // (100 + PERCENT)))
             first = keys[np.lexsort((keys, numbers))[:rare]]
             groups = np.bincount((keys % _U(GROUPS)).astype(np.int64), minlength=GROUPS)
-            rows.append((n, keys.tobytes(), groups.astype(np.int32).tobytes(), first.view(np.int64)))
-        columns = list(zip(*rows)) or [[]] * 4
-        types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64())]
-        yield pa.RecordBatch.from_arrays([b.column("id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["id", "n", "keys", "point", "rare"])
+            rows.append((n, keys.tobytes(), groups.astype(np.int32).tobytes(), first.view(np.int64), leading))
+        columns = list(zip(*rows)) or [[]] * 5
+        types = [pa.int64(), pa.binary(), pa.binary(), pa.list_(pa.int64()), pa.int32()]
+        yield pa.RecordBatch.from_arrays([b.column("id"), *(pa.array(c, t) for c, t in zip(columns, types))], ["id", "n", "keys", "point", "rare", "leading"])
 
 
 def _stacked(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -167,36 +169,56 @@ def _enough(overlap, sizes):
     return (100 + PERCENT) * overlap >= PERCENT * sizes
 
 
-def _search(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-    """Pairs of one block with another that may link and aren't connected yet."""
+def _search(table: pa.Table) -> pa.Table:
+    """Pairs of a leading and another row that may link and aren't connected yet."""
     ids, part, sizes = (np.asarray(table.column(c)) for c in ("id", "component", "n"))
     points = _stacked(table.column("point"))
-    _, left, right = (k.as_py() for k in key)
-    second = np.asarray(table.column("second"))
-    sides = [np.flatnonzero(~second), np.flatnonzero(second)] if left != right else [np.arange(len(ids))] * 2
+    leads = np.asarray(table.column("leads"))
+    sides = [np.flatnonzero(leads), np.flatnonzero(~leads)]
     found = [np.zeros((2, 0), np.int64)]
     if all(map(len, sides)):
         trees = [CountTree(points[s], sizes[s], part[s]) for s in sides]
         for a, b in trees[0].pairs(trees[1]):
             a, b = sides[0][a], sides[1][b]
-            apart = (part[a] != part[b]) & ((left != right) | (ids[a] < ids[b]))
+            apart = (part[a] != part[b]) & (sizes[a] <= sizes[b])
             found.append(np.stack([ids[a[apart]], ids[b[apart]]]))
     a, b = np.concatenate(found, axis=1)
     return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
 
 
+def _meetings(rare: DataFrame, parts: DataFrame) -> DataFrame:
+    """Rows of different components that meet at a shingle, in blocks of bounded size.
+
+    Most rows of a hot shingle belong to one component. They needn't meet each other:
+    its leading rows meet only the rows outside it, and other leading rows meet all.
+    Copies of a row grow with the rows on the other side alone.
+    """
+    held = rare.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    counts = held.groupBy("key", "component").agg(F.count("*").alias("rows"))
+    mixed = counts.groupBy("key").agg(F.max_by("component", F.struct("rows", "component")).alias("main"), F.count("*").alias("parts")).where("parts > 1")
+    main = F.expr("component = main")
+    side = lambda when, of_main, leads: F.when(when, F.struct(of_main.alias("of_main"), F.lit(leads).alias("leads")))
+    sides = F.array(side(F.col("leading"), main, True), side(F.lit(True), F.lit(False), False), side(~main, F.lit(True), False))
+    sided = held.join(mixed.select("key", "main"), "key").select("key", "id", "component", F.inline(F.array_compact(sides)))
+    sizes = sided.groupBy("key", "of_main").agg(F.count_if("leads").alias("leading"), F.count_if(~F.col("leads")).alias("others")).where("leading > 0 and others > 0")
+    own, other = [F.ceil(F.when(F.col("leads") == first, F.col("leading")).otherwise(F.col("others")) / BLOCK) for first in (True, False)]
+    blocks = sided.join(sizes, ["key", "of_main"]).withColumn("own", F.pmod(F.xxhash64("id"), own))
+    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), other - 1)))
+    left, right = [F.when(F.col("leads") == first, F.col("own")).otherwise(F.col("other")) for first in (True, False)]
+    return blocks.select("key", "of_main", left.alias("left"), right.alias("right"), "id", "component", "leads")
+
+
 def _unconnected(rare: DataFrame, sets: DataFrame, parts: DataFrame) -> DataFrame:
     """Pairs of different components that meet at a rare shingle and pass the bound."""
-    held = rare.join(parts, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    mixed = held.groupBy("key").agg(F.count("*").alias("rows"), F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-    blocks = held.join(mixed.select("key", F.ceil(F.col("rows") / BLOCK).alias("blocks")), "key")
-    blocks = blocks.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    blocks = blocks.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    blocks = blocks.select(
-        "key", "id", "component", F.least("own", "other").alias("left"), F.greatest("own", "other").alias("right"), (F.col("own") > F.col("other")).alias("second")
-    )
-    members = blocks.join(sets.select("id", "n", "point"), "id")
-    return members.groupBy("key", "left", "right").applyInArrow(_search, "a long, b long").distinct()
+    members = _meetings(rare, parts).join(sets.select("id", "n", "point"), "id")
+    return members.groupBy("key", "of_main", "left", "right").applyInArrow(_search, "a long, b long").distinct()
+
+
+def _at_shingles(sets: DataFrame) -> DataFrame:
+    """The rare shingles of each set, without those that lead none or that one set alone holds."""
+    rare = sets.select("id", F.col("leading").alias("leads"), F.posexplode("rare").alias("at", "key")).select("id", "key", (F.col("at") < F.col("leads")).alias("leading"))
+    pivots = rare.groupBy("key").agg(F.min(F.when(F.col("leading"), F.col("id"))).alias("pivot"), F.count("*").alias("rows"))
+    return rare.join(pivots.where("rows > 1 and pivot is not null").drop("rows"), "key")
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -212,12 +234,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     copies = every.where("n > 0 and doc_id is not null").groupBy("p", "q", "n").agg(F.min("doc_id").alias("id"))
     shared = answers(docs, _postings, Frequency(64))
     sets = cut(
-        shared.join(copies.select("id", "n"), "id").mapInArrow(_points, "id long, n long, keys binary, point binary, rare array<long>").where("size(rare) > 0")
+        shared.join(copies.select("id", "n"), "id").mapInArrow(_points, "id long, n long, keys binary, point binary, rare array<long>, leading int").where("size(rare) > 0")
     )
-    rare = sets.select("id", F.explode("rare").alias("key"))
-    pivots = rare.groupBy("key").agg(F.min("id").alias("a"), F.count("*").alias("rows")).where("rows > 1")
-    first = cut(_verified(rare.join(pivots, "key").where("id > a").select("a", F.col("id").alias("b")).distinct(), sets))
-    rest = cut(_verified(_unconnected(rare, sets, components(first)), sets))
+    rare = _at_shingles(sets)
+    near = rare.where("id <> pivot").select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    first = cut(_verified(near, sets))
+    rest = cut(_verified(_unconnected(rare.drop("pivot"), sets, components(first)), sets))
     parts = components(first.unionByName(rest))
     classes = copies.join(parts, "id", "left").select("p", "q", "n", F.coalesce("component", "id").alias("component_id"))
     return every.join(classes, ["p", "q", "n"], "left").select(
