@@ -5,7 +5,8 @@ files to the current version through Spark's job commit, so a failed append
 leaves nothing behind. A rewrite (delete, merge, reset) writes the whole new
 content into the next version; readers switch to it only once its job has
 committed (``_SUCCESS`` is present), which makes the rewrite atomic for
-readers. Old versions are left in place.
+readers. Old versions are left in place. A table can be split into folders by
+its last column, so that a filter on it reads only the folders it names.
 """
 
 from __future__ import annotations
@@ -34,10 +35,13 @@ WAREHOUSE_TABLES = LOAD_ORDER + ["match_state"]
 class Warehouse:
     """Handle on a warehouse root folder."""
 
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, str] | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, schemas: dict[str, str] | None = None, split_by: dict[str, str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schemas = dict(TABLE_SCHEMAS if schemas is None else schemas)
+        self.split_by = split_by or {}
 
     # -- paths and versions -------------------------------------------------
     def _fs_path(self, path: str):
@@ -81,18 +85,22 @@ class Warehouse:
         if not versions:
             self.replace(table, df)
             return
-        self._conform(table, df).write.mode("append").parquet(self._path(table, versions[-1]))
+        self._write(table, df, versions[-1], "append")
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Write the whole new content of a table as its next version."""
         nxt = max(self._numbers(table), default=0) + 1  # also past versions that a crash left unfinished
         # Materialise before writing: the new version may be computed from
         # the current one, which stays readable until the write commits.
-        self._conform(table, df).write.mode("errorifexists").parquet(self._path(table, nxt))
+        self._write(table, df, nxt, "errorifexists")
 
     def count(self, table: str) -> int:
         return self.read(table).count()
 
+    def _write(self, table: str, df: DataFrame, version: int, mode: str) -> None:
+        by = self.split_by.get(table)
+        self._conform(table, df).write.mode(mode).parquet(self._path(table, version), partitionBy=by)
+
     def _conform(self, table: str, df: DataFrame) -> DataFrame:
         schema = self.schema(table)
         return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

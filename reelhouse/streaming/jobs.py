@@ -10,6 +10,10 @@ a batch has stored, whether in this attempt or an earlier one. Every change is
 added once for its batch number. Files may also land out of order: a line is
 stored if its key is new or was only seen further on in the source, and readers
 take the first line of each key. A store belongs to one checkpoint folder.
+
+Tables that grow with every batch are split into folders: ratings by the month of
+rating time, which is part of their key, and derived rows by batch. A batch reads
+the folders of its own months and its own number only, however much is stored.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.values import tenths
 from reelhouse.operators import budget, cleaning, loading, lookups, matching, transform
+from reelhouse.session import cut
 from reelhouse.sources.landed import LANDED_TABLES, conform
 from reelhouse.sources.warehouse import TABLE_SCHEMAS, Warehouse
 
@@ -33,7 +38,7 @@ STREAM_TABLES = {
     "staged_rating": (
         "user_id bigint, movie_id bigint, rating decimal(3,1), rating_ts timestamp_ntz, "
         "src_file string, src_line bigint, ts bigint, landed_at timestamp, "
-        "old_rating decimal(3,1), old_landed_at timestamp, batch bigint"
+        "old_rating decimal(3,1), old_landed_at timestamp, batch bigint, month int"
     ),
     "quarantine_rating": "src_file string, src_line bigint, user_id bigint, movie_id bigint, rating double, reason string",
     "movie_means": "movie_id bigint, n bigint, s10 bigint, batch bigint",
@@ -41,16 +46,21 @@ STREAM_TABLES = {
     "window_final": "window_day bigint, counted bigint, s10 bigint, dropped bigint, batch bigint",
     "window_after": "window_day bigint, counted bigint, s10 bigint, dropped bigint, batch bigint",
     "review": "movie_id bigint, csv_title string, suggested_match string, year string, score double, outcome string",
+    "movie_match": (
+        "movie_id bigint, src_file string, src_line bigint, outcome string, catalog_id bigint, score double, "
+        "csv_title string, suggested_match string, year string"
+    ),
     "candidates": (
         "request_id bigint, kind string, q_title string, q_year string, pos int, title string, "
         "year string, director string, plot string, box_office string"
     ),
-    "answer_cache": "kind string, q_title string, q_year string, request_id bigint, found boolean, fetched_at timestamp",
+    "answer_cache": "kind string, q_title string, q_year string, request_id bigint, found boolean, fetched_at timestamp, batch bigint",
 }
+SPLIT_BY = {"staged_rating": "month", "movie_means": "batch", "answer_cache": "batch"}
 
 
 def stream_store(spark: SparkSession, root: str) -> Warehouse:
-    wh = Warehouse(spark, root, {**TABLE_SCHEMAS, **STREAM_TABLES})
+    wh = Warehouse(spark, root, {**TABLE_SCHEMAS, **STREAM_TABLES}, SPLIT_BY)
     wh.create()
     return wh
 
@@ -78,6 +88,12 @@ def _append_new(wh: Warehouse, table: str, rows: DataFrame, key: list[str]) -> N
     wh.append(table, loading.new_rows(rows, wh.read(table), key))
 
 
+def _append_once(wh: Warehouse, table: str, rows: DataFrame, number: int) -> None:
+    """Append what batch ``number`` adds, unless an earlier attempt has stored it."""
+    if wh.read(table).where(F.col("batch") == number).isEmpty():
+        wh.append(table, rows.withColumn("batch", F.lit(number)))
+
+
 def _first_lines(lines: DataFrame, key: list[str]) -> DataFrame:
     """The first line of each key in source order."""
     rest = [c for c in lines.columns if c not in key]
@@ -114,21 +130,36 @@ def movie_load_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
 
 
 def movie_matching_handler(wh: Warehouse, catalog: DataFrame) -> Callable[[DataFrame, int], None]:
-    """Match each movie kept for the first time once; stored state is never redone."""
+    """Match each kept movie line once.
+
+    A movie is matched again only if an earlier line of it lands later and takes the
+    place of the kept one, since its title may differ. Outcome and suggestion are stored
+    together with the line they belong to, in one write.
+    """
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         merge_movie_batch(wh, batch)
         keys = transform.with_lookup_keys(staged_movies(wh))
-        outcomes = matching.match_cascade(budget.pending(keys, wh.read("match_state")), catalog)
-        run = int(epoch_id) + 1
-        wh.append("match_state", outcomes.withColumn("run", F.lit(run)))
-        matched = wh.read("match_state").where(F.col("run") == run)
-        review = matching.review_queue(matched, keys.join(matched.select("movie_id"), "movie_id", "left_semi"), catalog)
-        _append_new(wh, "review", review, ["movie_id"])
+        pending = cut(loading.new_rows(keys, wh.read("movie_match"), ["movie_id", "src_file", "src_line"]))
+        outcomes = cut(matching.match_cascade(pending, catalog))
+        review = matching.review_queue(outcomes, pending, catalog).drop("score", "outcome")
+        lines = pending.select("movie_id", "src_file", "src_line")
+        wh.append("movie_match", outcomes.join(lines, "movie_id").join(review, "movie_id", "left"))
 
     return handle
 
 
+def matched_movies(wh: Warehouse) -> DataFrame:
+    """The outcome of each movie by its kept line, with the suggestion if a person has to check it."""
+    return _first_lines(wh.read("movie_match"), ["movie_id"])
+
+
+def review_queue(wh: Warehouse) -> DataFrame:
+    """The suggestions that a person has to check."""
+    doubtful = matched_movies(wh).where(F.col("outcome").isin(*matching.REVIEWED))
+    return doubtful.select("movie_id", "csv_title", "suggested_match", "year", "score", "outcome")
+
+
 # -- ratings ------------------------------------------------------------------
 
 RATING_KEY = ["user_id", "movie_id", "rating_ts"]
@@ -148,12 +179,15 @@ def merge_rating_batch(wh: Warehouse, batch: DataFrame, kept_movies: DataFrame,
     _append_new(
         wh, "quarantine_rating", cleaning.quarantine_ratings(batch, kept_movies), ["src_file", "src_line", "reason"]
     )
-    stored = staged_ratings(wh).select(
+    clean = cut(cleaning.clean_ratings(batch, kept_movies).withColumn("month", F.expr("100 * year(rating_ts) + month(rating_ts)")))
+    # One number for each calendar month that the batch reaches.
+    months = F.col("month").isin([r.month for r in clean.select("month").distinct().collect()])
+    stored = _first_lines(wh.read("staged_rating").where(months), RATING_KEY).select(
         *RATING_KEY, "src_file", "src_line", F.col("rating").alias("old_rating"), F.col("landed_at").alias("old_landed_at")
     )
-    fresh = _ahead_of_stored(cleaning.clean_ratings(batch, kept_movies), stored, RATING_KEY)
+    fresh = _ahead_of_stored(clean, stored, RATING_KEY)
     wh.append("staged_rating", fresh.withColumn("batch", F.lit(number)))
-    return wh.read("staged_rating").where(F.col("batch") == number)
+    return wh.read("staged_rating").where(months & (F.col("batch") == number))
 
 
 def _changes(new: DataFrame) -> DataFrame:
@@ -168,7 +202,7 @@ def _changes(new: DataFrame) -> DataFrame:
 def add_movie_means(wh: Warehouse, new: DataFrame, number: int) -> None:
     """Add the count and sum per movie of what batch ``number`` stored."""
     inc = _changes(new).groupBy("movie_id").agg(F.sum("n").alias("n"), F.sum("t").alias("s10"))
-    _append_new(wh, "movie_means", inc.withColumn("batch", F.lit(number).cast("long")), ["movie_id", "batch"])
+    _append_once(wh, "movie_means", inc, number)
 
 
 def movie_means(wh: Warehouse) -> DataFrame:
@@ -252,19 +286,16 @@ def daily_windows(wh: Warehouse) -> DataFrame:
 # -- lookup replies -----------------------------------------------------------
 
 def lookup_handler(wh: Warehouse) -> Callable[[DataFrame, int], None]:
-    """Append decoded candidates and upsert the answer cache by request key."""
+    """Append the decoded candidates and the latest answers of each batch."""
 
     def handle(batch: DataFrame, epoch_id: int) -> None:
         batch = conform(batch, LANDED_TABLES["lookup_log"])
         _append_new(wh, "candidates", lookups.decode_responses(batch), ["request_id", "pos"])
-        answers = lookups.latest_answers(batch)
-        merged = (
-            wh.read("answer_cache")
-            .unionByName(answers)
-            .groupBy(*lookups.REQUEST_KEY)
-            .agg(F.max_by(F.struct("request_id", "found", "fetched_at"), F.struct("fetched_at", "request_id")).alias("_a"))
-            .select(*lookups.REQUEST_KEY, "_a.request_id", "_a.found", "_a.fetched_at")
-        )
-        wh.replace("answer_cache", merged)
+        _append_once(wh, "answer_cache", lookups.latest_answers(batch), int(epoch_id))
 
     return handle
+
+
+def answer_cache(wh: Warehouse) -> DataFrame:
+    """The latest answer to each request among all batches."""
+    return lookups.latest_of(wh.read("answer_cache"))

@@ -2,7 +2,8 @@
 
 from pyspark.sql import functions as F
 
-from fixture import ddl, write_landed
+from fixture import LANDED_AT, MOVIES, ddl, write_landed
+from reelhouse.operators import matching
 from reelhouse.plans.context import Run
 from reelhouse.sources.warehouse import Warehouse
 from reelhouse.streaming import jobs
@@ -55,6 +56,35 @@ def test_rating_stream_equals_batch(spark, scratch):
     assert sum(w.ratings + w.dropped_late for w in windows) == 8
 
 
+def test_matching_follows_an_earlier_line_that_lands_later(spark, scratch):
+    """Lines in reverse order, one replayed batch: outcomes and review queue equal those of the batch jobs."""
+    titles = [(i, t, g) for i, t, g in MOVIES] + [(5, "Paper Harbor (1995)", "Comedy"), (1, "Kitez", None)]
+    run = Run(spark, write_landed(spark, f"{scratch}/batch", movies=titles))
+    lines = run.movies.orderBy(F.desc("src_line")).collect()
+    wh = jobs.stream_store(spark, f"{scratch}/store")
+    handle = jobs.movie_matching_handler(wh, run.catalog)
+    for number, rows in enumerate((lines[:4], lines[4:], lines[4:])):
+        handle(spark.createDataFrame(rows, ddl("movies")), number)
+    rows = lambda df: sorted(map(repr, df.collect()))
+    columns = ["movie_id", "outcome", "catalog_id", "score"]
+    assert rows(jobs.matched_movies(wh).select(columns)) == rows(run.outcomes.select(columns))
+    want = matching.review_queue(run.outcomes, run.movie_keys, run.catalog)
+    assert rows(jobs.review_queue(wh)) == rows(want) and want.count() > 0
+    assert wh.read("movie_match").count() == len(titles)  # both lines of movies 1 and 5, each once
+
+
+def test_a_batch_reads_only_the_months_it_reaches(spark, scratch):
+    """Two batches of one month each: the second one's rows come from its own folder."""
+    run = Run(spark, write_landed(spark, f"{scratch}/batch"))
+    wh = jobs.stream_store(spark, f"{scratch}/store")
+    for number, ts in enumerate((1_000_000_000, 1_100_000_000)):
+        row = (1, 1, 4.0, ts, f"ratings/{number}.csv", 2, LANDED_AT)
+        new = jobs.merge_rating_batch(wh, spark.createDataFrame([row], ddl("ratings")), run.kept_movies, number)
+    plan = new._jdf.queryExecution().executedPlan().toString()
+    assert new.count() == 1 and "month" in plan.split("PartitionFilters: ")[1].split("]")[0]
+    assert jobs.staged_ratings(wh).count() == 2
+
+
 class Stopped(Exception):
     pass
 
