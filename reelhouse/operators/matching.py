@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.similarity import title_ratio
 from reelhouse.functions.text import normalize_title, sorted_words, title_grams
-from reelhouse.operators.setsim import self_similar_pairs, similar_pairs
+from reelhouse.operators.setsim import most_similar_pairs, self_similar_pairs
 from reelhouse.session import cut
 
 SEARCH_MIN_JACCARD = Fraction(1, 2)
@@ -105,14 +105,15 @@ def search_titles(
 
     Similarity is the Jaccard index of the character-trigram sets of the
     normalised titles. The search compares distinct normalised titles of both
-    sides, through the prefix-filtered join. Records of one title are equally
-    similar, so the first ``limit`` of them are all that a result can hold.
+    sides, through the prefix-filtered join, whose threshold rises for a title
+    with ``limit`` close ones. Records of one title are equally similar, so the
+    first ``limit`` of them are all that a result can hold.
     """
     m = movie_keys.select("movie_id", normalize_title(F.col("q_title")).alias("norm"))
     queries = m.select("norm").distinct().withColumn("grams", title_grams(F.col("norm")))
     c = catalog.select("catalog_id", "title", "year", normalize_title(F.col("title")).alias("_n"))
     titles = c.select("_n").distinct().withColumn("grams", title_grams(F.col("_n")))
-    pairs = similar_pairs(queries, titles, min_jaccard, "norm", "_n")
+    pairs = most_similar_pairs(queries, titles, min_jaccard, limit, "norm", "_n")
     same = Window.partitionBy("_n").orderBy("catalog_id")
     records = c.withColumn("_k", F.row_number().over(same)).where(F.col("_k") <= limit)
     w = Window.partitionBy("norm").orderBy(F.desc("jaccard"), F.asc("catalog_id"))

@@ -1,43 +1,90 @@
-"""Exact set-similarity join on gram sets, without comparing all pairs.
+"""Exact set-similarity joins on gram sets, without comparing all pairs.
 
 Prefix filtering (Bayardo, Ma and Srikant, WWW 2007; on MapReduce, Vernica,
 Carey and Li, SIGMOD 2010): order all grams by how many records hold them,
 rarest first. Two sets with Jaccard index at least ``t`` must share a gram
 among the first ``n - ceil(t n) + 1`` grams of each, ``n`` being the set's
-size. So only pairs that meet on a prefix gram are candidates.
+size. In the smaller set it even lies among the first
+``n - ceil(2 t / (1 + t) n) + 1``, its leading grams. So only pairs that meet
+on a prefix gram that leads on one side at least are candidates.
 
 Each emitted pair is pruned where the join emits it, by the length filter
 and the positional filter of PPJoin (Xiao, Wang, Lin and Yu, WWW 2008), on
 integers only; just the survivors are deduplicated and verified with the
-exact overlap. The threshold is a fraction so that every test is exact
-integer arithmetic.
+exact overlap. Thresholds are fractions, so that every test is exact integer
+arithmetic.
+
+A search for the best few partners raises the threshold of a record once enough
+good partners are known, which shortens its prefix.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelhouse.session import cut
+
+# Where a search for the best partners looks first: its prefixes hold a fifth of the grams.
+FIRST_LOOK = Fraction(4, 5)
+
+
+def _ordered(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> tuple[DataFrame, DataFrame]:
+    """Both sides with their grams in one global order, rarest first: ``key, grams``."""
+    sides = [(d.select(key, F.explode("grams").alias("gram")), key) for d, key in ((left, left_key), (right, right_key))]
+    # Gram frequencies combine map-side; the table holds one row per distinct gram.
+    freq = sides[0][0].select("gram").unionAll(sides[1][0].select("gram")).groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
+    a, b = [
+        d.join(freq, "gram").groupBy(key).agg(F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_o")).select(key, F.col("_o.gram").alias("grams"))
+        for d, key in sides
+    ]
+    return a, b
+
+
+def _at_least(records: DataFrame, t: Fraction) -> DataFrame:
+    return records.withColumns({"num": F.lit(t.numerator), "den": F.lit(t.denominator)})
+
 
-def _prefix(records: DataFrame, key: str, freq: DataFrame, t: Fraction) -> DataFrame:
-    """One row per record and prefix gram: ``key, gram, pos, n``.
+def _prefix(records: DataFrame, key: str) -> DataFrame:
+    """One row per record and prefix gram for the record's threshold ``num / den``.
 
-    The record's ``n`` grams are put in global order, rarest first; the
-    prefix is the first ``n - ceil(t n) + 1`` of them and ``pos`` a gram's
-    0-based place in that order.
+    ``pos`` is the gram's 0-based place, ``n`` the size of the set.
     """
-    num, den = t.numerator, t.denominator
-    exploded = records.select(key, F.explode("grams").alias("gram"))
-    ordered = exploded.join(freq, "gram").groupBy(key).agg(
-        F.array_sort(F.collect_list(F.struct("df", "gram"))).alias("_o")
-    )
-    n = F.size("_o")
-    # n - ceil(t n) + 1 with t = num / den, in integers.
-    keep = n - F.floor((n * num + den - 1) / den).cast("int") + 1
-    return ordered.select(key, n.alias("n"), F.posexplode(F.slice("_o", 1, keep)).alias("pos", "_g")).select(
-        key, "_g.gram", "pos", "n"
+    n, num, den = F.size("grams"), F.col("num"), F.col("den")
+
+    def first(num: Column, den: Column) -> Column:
+        return (n - F.floor((n * num + den - 1) / den) + 1).cast("int")
+
+    placed = records.select(key, "num", "den", n.alias("n"), first(2 * num, num + den).alias("_lead"), F.posexplode(F.slice("grams", 1, first(num, den))).alias("pos", "gram"))
+    return placed.select(key, "num", "den", "n", "pos", "gram", (F.col("pos") < F.col("_lead")).alias("leads"))
+
+
+def _candidates(left: DataFrame, right: DataFrame, left_key: str, right_key: str) -> DataFrame:
+    """Distinct pairs that pass all filters. No threshold on the right may exceed one on the left."""
+    lp = _prefix(left, left_key).withColumnsRenamed({"pos": "_li", "n": "_nl"})
+    rp = _prefix(right, right_key).withColumnsRenamed({"pos": "_ri", "n": "_nr"}).drop("num", "den")
+    # A leading gram on the left meets every one on the right, another only those that lead.
+    rp = rp.withColumn("leads", F.explode(F.when(F.col("leads"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))))
+    nl, nr, num, den = F.col("_nl"), F.col("_nr"), F.col("num"), F.col("den")
+    # Length filter: t |l| <= |r| <= |l| / t.
+    length_ok = (nr * den >= nl * num) & (nr * num <= nl * den)
+    # Positional filter, checked on every shared prefix gram. At the first one the two sets share,
+    # the overlap is at most 1 + the grams after it on the shorter side, and J >= t needs an
+    # overlap of at least t / (1 + t) * (|l| + |r|); so a pair that passes is kept there.
+    bound = F.least(nl - F.col("_li"), nr - F.col("_ri"))
+    position_ok = bound * (num + den) >= (nl + nr) * num
+    return lp.join(rp, ["gram", "leads"]).where(length_ok & position_ok).select(left_key, right_key).distinct()
+
+
+def _verified(pairs: DataFrame, left: DataFrame, right: DataFrame, left_key: str, right_key: str, t: Fraction) -> DataFrame:
+    """The pairs with Jaccard index at least ``t``, and the sizes of their intersection and union."""
+    j = pairs.join(left.select(left_key, F.col("grams").alias("_lg")), left_key).join(right.select(right_key, F.col("grams").alias("_rg")), right_key)
+    j = j.withColumn("shared", F.size(F.array_intersect("_lg", "_rg")))
+    j = j.withColumn("all", F.size("_lg") + F.size("_rg") - F.col("shared"))
+    return j.where(F.col("shared") * t.denominator >= F.col("all") * t.numerator).select(
+        left_key, right_key, (F.col("shared") / F.col("all")).cast("double").alias("jaccard"), "shared", "all"
     )
 
 
@@ -54,36 +101,35 @@ def similar_pairs(
     each ``grams`` a set without repeats; records with no grams take part in
     no pair. Returns ``left_key, right_key, jaccard``.
     """
-    t = Fraction(threshold)
-    num, den = t.numerator, t.denominator
-    lrec = left.select(left_key, "grams").where(F.size("grams") > 0)
-    rrec = right.select(right_key, "grams").where(F.size("grams") > 0)
+    a, b = _ordered(left, right, left_key, right_key)
+    pairs = _candidates(_at_least(a, threshold), _at_least(b, threshold), left_key, right_key)
+    return _verified(pairs, left, right, left_key, right_key, threshold).drop("shared", "all")
 
-    # Gram frequencies combine map-side; the table holds one row per distinct gram.
-    grams = lrec.select(F.explode("grams").alias("gram")).unionAll(rrec.select(F.explode("grams").alias("gram")))
-    freq = grams.groupBy("gram").agg(F.count(F.lit(1)).alias("df"))
 
-    lp = _prefix(lrec, left_key, freq, t).select(left_key, "gram", F.col("pos").alias("_li"), F.col("n").alias("_nl"))
-    rp = _prefix(rrec, right_key, freq, t).select(right_key, "gram", F.col("pos").alias("_ri"), F.col("n").alias("_nr"))
-    nl, nr = F.col("_nl"), F.col("_nr")
-    # Length filter: t |l| <= |r| <= |l| / t.
-    length_ok = (nr * den >= nl * num) & (nr * num <= nl * den)
-    # Positional filter, checked on every shared prefix gram. At the first one the two sets share,
-    # the overlap is at most 1 + the grams after it on the shorter side, and J >= t needs an
-    # overlap of at least t / (1 + t) * (|l| + |r|); so a pair that passes is kept there.
-    bound = F.least(nl - F.col("_li"), nr - F.col("_ri"))
-    position_ok = bound * (num + den) >= (nl + nr) * num
-    cand = lp.join(rp, "gram").where(length_ok & position_ok).select(left_key, right_key).distinct()
-
-    lg = lrec.select(left_key, F.col("grams").alias("_lg"))
-    rg = rrec.select(right_key, F.col("grams").alias("_rg"))
-    j = cand.join(lg, left_key).join(rg, right_key)
-    sl, sr = F.size("_lg"), F.size("_rg")
-    inter = F.size(F.array_intersect("_lg", "_rg"))
-    j = j.withColumn("_i", inter).withColumn("_u", sl + sr - F.col("_i"))
-    return j.where(F.col("_i") * den >= F.col("_u") * num).select(
-        left_key, right_key, (F.col("_i") / F.col("_u")).cast("double").alias("jaccard")
+def most_similar_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    threshold: Fraction,
+    limit: int,
+    left_key: str = "lkey",
+    right_key: str = "rkey",
+) -> DataFrame:
+    """The pairs of ``similar_pairs`` that hold each left record's ``limit`` best partners, ties included.
+
+    A first look along short prefixes finds close partners. Where it finds ``limit`` of them, the
+    last one's similarity is the record's threshold in the full search, so that a record with
+    many partners, as in a large catalog, meets few of the others. Pairs below the best may remain.
+    """
+    a, b = [cut(x) for x in _ordered(left, right, left_key, right_key)]
+    near = max(FIRST_LOOK, threshold)
+    seen = _verified(_candidates(_at_least(a, near), _at_least(b, near), left_key, right_key), a, b, left_key, right_key, threshold)
+    best = Window.partitionBy(left_key).orderBy(F.desc("jaccard"))
+    known = seen.withColumn("_k", F.row_number().over(best)).where(F.col("_k") == limit).select(left_key, F.col("shared").alias("num"), F.col("all").alias("den"))
+    raised = a.join(known, left_key, "left").withColumns(
+        {"num": F.coalesce("num", F.lit(threshold.numerator)), "den": F.coalesce("den", F.lit(threshold.denominator))}
     )
+    pairs = _candidates(raised, _at_least(b, threshold), left_key, right_key)
+    return _verified(pairs, a, b, left_key, right_key, threshold).drop("shared", "all")
 
 
 def self_similar_pairs(records: DataFrame, key: str, threshold: Fraction) -> DataFrame:

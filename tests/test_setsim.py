@@ -5,7 +5,7 @@ from fractions import Fraction
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelhouse.operators.setsim import self_similar_pairs, similar_pairs
+from reelhouse.operators.setsim import most_similar_pairs, self_similar_pairs, similar_pairs
 
 ALPHABET = "ab c"
 
@@ -59,3 +59,30 @@ def test_hot_gram_still_exact(spark):
     rdf = ldf.withColumnRenamed("lkey", "rkey")
     got = {(r.lkey, r.rkey) for r in similar_pairs(ldf, rdf, Fraction(1, 2)).collect()}
     assert got == set(brute(left, left, Fraction(1, 2)))
+
+
+@settings(max_examples=5, deadline=None)
+@given(titles, titles, st.integers(1, 3))
+def test_best_partners_match_brute_force(spark, a, b, limit):
+    ldf = spark.createDataFrame([(i, grams(s)) for i, s in enumerate(a)], "lkey long, grams array<string>")
+    rdf = spark.createDataFrame([(i, grams(s)) for i, s in enumerate(b)], "rkey long, grams array<string>")
+    want = brute(list(enumerate(a)), list(enumerate(b)), Fraction(1, 2))
+    got = {(r.lkey, r.rkey): r.jaccard for r in most_similar_pairs(ldf, rdf, Fraction(1, 2), limit).collect()}
+
+    def best(pairs):
+        return {i: sorted((-j, y) for (x, y), j in pairs.items() if x == i)[:limit] for i in range(len(a))}
+
+    assert got.items() <= want.items()
+    assert best(got) == best(want)
+
+
+def test_many_close_partners_hide_the_distant_ones(spark):
+    # Twelve titles differ from the query in their last letter, forty share just over half of its grams.
+    close = ["the long night train " + c for c in "abcdefghijkl"]
+    distant = ["the long night " + c + d + " plain" for c in "mnopqrst" for d in "uvwxy"]
+    records = list(enumerate(close + distant))
+    query = spark.createDataFrame([(0, grams("the long night train z"))], "lkey long, grams array<string>")
+    rdf = spark.createDataFrame([(i, grams(s)) for i, s in records], "rkey long, grams array<string>")
+    every = similar_pairs(query, rdf, Fraction(1, 2)).count()
+    best = {r.rkey for r in most_similar_pairs(query, rdf, Fraction(1, 2), 10).collect()}
+    assert every == 52 and set(range(12)) <= best and len(best) < 52
