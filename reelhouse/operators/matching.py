@@ -105,19 +105,19 @@ def search_titles(
 
     Similarity is the Jaccard index of the character-trigram sets of the
     normalised titles. The search compares distinct normalised titles of both
-    sides, through the prefix-filtered join, whose threshold rises for a title
-    with ``limit`` close ones. Records of one title are equally similar, so the
-    first ``limit`` of them are all that a result can hold.
+    sides. A catalog title goes by the smallest id of its records, which settles
+    ties. Records of one title are equally similar, so the first ``limit`` of them
+    are all that a result can hold.
     """
     m = movie_keys.select("movie_id", normalize_title(F.col("q_title")).alias("norm"))
     queries = m.select("norm").distinct().withColumn("grams", title_grams(F.col("norm")))
     c = catalog.select("catalog_id", "title", "year", normalize_title(F.col("title")).alias("_n"))
-    titles = c.select("_n").distinct().withColumn("grams", title_grams(F.col("_n")))
-    pairs = most_similar_pairs(queries, titles, min_jaccard, limit, "norm", "_n")
+    titles = c.groupBy("_n").agg(F.min("catalog_id").alias("_first")).select("_first", title_grams(F.col("_n")).alias("grams"))
+    pairs = most_similar_pairs(queries, titles, min_jaccard, limit, "norm", "_first", ties=False)
     same = Window.partitionBy("_n").orderBy("catalog_id")
-    records = c.withColumn("_k", F.row_number().over(same)).where(F.col("_k") <= limit)
+    records = c.withColumns({"_k": F.row_number().over(same), "_first": F.min("catalog_id").over(same)}).where(F.col("_k") <= limit)
     w = Window.partitionBy("norm").orderBy(F.desc("jaccard"), F.asc("catalog_id"))
-    top = pairs.join(records, "_n").withColumn("pos", (F.row_number().over(w) - 1).cast("int")).where(F.col("pos") < limit)
+    top = pairs.join(records, "_first").withColumn("pos", (F.row_number().over(w) - 1).cast("int")).where(F.col("pos") < limit)
     return m.join(top, "norm").select("movie_id", "pos", "catalog_id", "title", "year", "jaccard")
 
 

@@ -1,10 +1,12 @@
 """The prefix-filtered similarity join finds exactly the pairs brute force finds."""
 
 from fractions import Fraction
+from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from reelhouse.operators import setsim
 from reelhouse.operators.setsim import most_similar_pairs, self_similar_pairs, similar_pairs
 
 ALPHABET = "ab c"
@@ -86,3 +88,25 @@ def test_many_close_partners_hide_the_distant_ones(spark):
     every = similar_pairs(query, rdf, Fraction(1, 2)).count()
     best = {r.rkey for r in most_similar_pairs(query, rdf, Fraction(1, 2), 10).collect()}
     assert every == 52 and set(range(12)) <= best and len(best) < 52
+
+
+def test_records_in_many_blocks_meet_all_their_partners(spark, monkeypatch):
+    monkeypatch.setattr(setsim, "BLOCK", 5)
+    words = ["sea", "ship", "storm", "harbor", "light", "lights"]
+    records = list(enumerate(" ".join(w) for w in product(words, repeat=2)))
+    ldf = spark.createDataFrame([(i, grams(s)) for i, s in records], "lkey long, grams array<string>")
+    rdf = ldf.withColumnRenamed("lkey", "rkey")
+    want = brute(records, records, Fraction(1, 2))
+    assert {(r.lkey, r.rkey): r.jaccard for r in similar_pairs(ldf, rdf, Fraction(1, 2)).collect()} == want
+    best = {(r.lkey, r.rkey) for r in most_similar_pairs(ldf, rdf, Fraction(1, 2), 3, ties=False).collect()}
+    assert best == {(i, y) for i, _ in records for _, y in sorted((-j, y) for (x, y), j in want.items() if x == i)[:3]}
+    once = {(a, b) for a, b in brute(records, records, Fraction(4, 5)) if a < b}
+    assert {tuple(r)[:2] for r in self_similar_pairs(ldf, "lkey", Fraction(4, 5)).collect()} == once
+
+
+def test_pairs_are_decided_where_they_meet(spark):
+    # Titles that only share a common word must not be shuffled as pairs.
+    ldf = spark.createDataFrame([(i, grams(f"the {i}")) for i in range(9)], "lkey long, grams array<string>")
+    pairs = similar_pairs(ldf, ldf.withColumnRenamed("lkey", "rkey"), Fraction(1, 2))
+    plan = pairs._jdf.queryExecution().sparkPlan().toString()
+    assert "Join" not in plan[: plan.index("FlatMapCoGroupsInArrow")] and "Aggregate" not in plan
