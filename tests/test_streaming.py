@@ -56,6 +56,18 @@ def test_rating_stream_equals_batch(spark, scratch):
     assert sum(w.ratings + w.dropped_late for w in windows) == 8
 
 
+def test_small_files_share_a_batch(spark, scratch):
+    root = write_landed(spark, f"{scratch}/landed")
+    lines = spark.read.parquet(f"{root}/ratings.parquet")
+    lines.repartition(4, "src_line").write.parquet(f"{scratch}/small/ratings.parquet")
+    batches = []
+    jobs.run_stream(jobs.read_stream(spark, f"{scratch}/small", "ratings"), lambda rows, number: batches.append(rows.count()), f"{scratch}/_all")
+    assert batches == [lines.count()]
+    batches.clear()
+    jobs.run_stream(jobs.read_stream(spark, f"{scratch}/small", "ratings", 1), lambda rows, number: batches.append(rows.count()), f"{scratch}/_each")
+    assert len(batches) > 1 and sum(batches) == lines.count()
+
+
 def test_matching_follows_an_earlier_line_that_lands_later(spark, scratch):
     """Lines in reverse order, one replayed batch: outcomes and review queue equal those of the batch jobs."""
     titles = [(i, t, g) for i, t, g in MOVIES] + [(5, "Paper Harbor (1995)", "Comedy"), (1, "Kitez", None)]
