@@ -82,17 +82,22 @@ def _compare(left: pa.Table, right: pa.Table, left_key: str, right_key: str, t:
 
 
 def _meetings(
-    left: DataFrame, right: DataFrame, left_key: str, right_key: str, t: Fraction, limit: int | None = None, ties: bool = True
+    left: DataFrame, right: DataFrame, left_key: str, right_key: str, t: Fraction, limit: int | None = None, ties: bool = True, alike: bool = False
 ) -> DataFrame:
-    """What every two blocks of close sizes have in common: ``left_key, right_key, jaccard``."""
+    """What every two blocks of close sizes have in common: ``left_key, right_key, jaccard``.
+
+    If both sides are ``alike``, holding the same records, each pair comes in one order only.
+    """
     (a, a_sizes), (b, b_sizes) = _in_blocks(left, left_key), _in_blocks(right, right_key)
-    close = [(i, j) for i, (lo, hi) in a_sizes.items() for j, (least, most) in b_sizes.items() if most >= t * lo and least * t <= hi]
+    close = [(i, j) for i, (lo, hi) in a_sizes.items() for j, (least, most) in b_sizes.items() if most >= t * lo and least * t <= hi and (i <= j or not alike)]
+    halved = {k for k, (i, j) in enumerate(close) if alike and i == j}
     meetings = left.sparkSession.createDataFrame([(i, j, k) for k, (i, j) in enumerate(close)], "a int, b int, meeting int")
     x = a.join(F.broadcast(meetings), F.col("block") == F.col("a")).select(F.col("meeting").alias("_x"), left_key, F.col("grams").alias("_xg"))
     y = b.join(F.broadcast(meetings), F.col("block") == F.col("b")).select(F.col("meeting").alias("_y"), right_key, F.col("grams").alias("_yg"))
 
-    def compare(p: pa.Table, q: pa.Table) -> pa.Table:
-        return _compare(p, q, left_key, right_key, t, limit, ties)
+    def compare(meeting: tuple[pa.Scalar, ...], p: pa.Table, q: pa.Table) -> pa.Table:
+        pairs = _compare(p, q, left_key, right_key, t, limit, ties)
+        return pairs.filter(pc.less_equal(pairs[left_key], pairs[right_key])) if meeting[0].as_py() in halved else pairs
 
     kinds = [f"`{k}` {side.schema[k].dataType.simpleString()}" for k, side in ((left_key, left), (right_key, right))]
     return x.groupBy("_x").cogroup(y.groupBy("_y")).applyInArrow(compare, ", ".join([*kinds, "jaccard double"]))
@@ -138,13 +143,14 @@ def self_similar_pairs(records: DataFrame, key: str, threshold: Fraction) -> Dat
 
     Records with the same grams are compared once and stand for each other.
     """
-    held = cut(records.where(F.size("grams") > 0).select(key, F.array_sort("grams").alias("grams")))
+    held = cut(records.select(key, F.array_sort("grams").alias("grams"))).where(F.size("grams") > 0)
     first = held.groupBy("grams").agg(F.min(key).alias("_set"))
     member = cut(held.join(first, "grams").select(key, "_set"))
     a, b = [first.select(F.col("_set").alias(c), "grams") for c in ("_set_a", "_set_b")]
-    pairs = similar_pairs(a, b, threshold, "_set_a", "_set_b")
-    a, b = [member.select(F.col(key).alias(f"{key}_{x}"), F.col("_set").alias(f"_set_{x}")) for x in "ab"]
-    return pairs.join(a, "_set_a").join(b, "_set_b").where(F.col(f"{key}_a") < F.col(f"{key}_b")).select(f"{key}_a", f"{key}_b", "jaccard")
+    pairs = _meetings(a, b, "_set_a", "_set_b", threshold, alike=True)
+    a, b = [member.select(F.col(key).alias(f"_{x}"), F.col("_set").alias(f"_set_{x}")) for x in "ab"]
+    met = pairs.join(a, "_set_a").join(b, "_set_b").where("_set_a <> _set_b or _a < _b")
+    return met.select(F.least("_a", "_b").alias(f"{key}_a"), F.greatest("_a", "_b").alias(f"{key}_b"), "jaccard")
 
 
 # Ship this module's code with each task, so executors need no installed copy.
