@@ -37,3 +37,16 @@ def test_scan_prunes_columns(spark, data_dir):
     assert "landed_at" not in text and "movie_id" not in text  # reports start from the kept lines
     text = plan_text(run.catalog.select("title"))
     assert "director" not in text.split("ReadSchema")[-1]
+
+
+def test_csv_lines_are_not_shuffled(spark, scratch):
+    from reelhouse.sources.landed import read_ratings_csv
+
+    spark.createDataFrame([(1, 2, 3.5, 4)], "userId long, movieId long, rating double, timestamp long").write.csv(f"{scratch}/ratings", header=True)
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with a large file
+    try:
+        text = plan_text(read_ratings_csv(spark, f"{scratch}/ratings"))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+    assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
