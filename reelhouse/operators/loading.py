@@ -152,7 +152,7 @@ def load_movie_genres(genre_tokens: DataFrame, genres: DataFrame, existing: Data
 def load_ratings(kept_ratings: DataFrame, existing: DataFrame) -> DataFrame:
     """New rating rows, numbered above the stored maximum in source order."""
     key = ["user_id", "movie_id", "rating_ts"]
-    fresh = new_rows(kept_ratings, existing, key)
+    fresh = new_rows(kept_ratings.select(*key, "rating", "src_file", "src_line"), existing, key)
     start = max_id(existing, "rating_id")
     ided = assign_sequential_ids(fresh, ["src_file", "src_line"], "rating_id", start)
     return ided.select("rating_id", "user_id", "movie_id", "rating", "rating_ts")

@@ -50,3 +50,11 @@ def test_csv_lines_are_not_shuffled(spark, scratch):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
     assert "SortMergeJoin" not in text and "BroadcastHashJoin" in text
+
+
+def test_only_stored_columns_are_numbered(spark):
+    from reelhouse.operators.loading import load_ratings
+    from reelhouse.sources.warehouse import TABLE_SCHEMAS
+
+    kept = spark.sql("SELECT 1L user_id, 2L movie_id, 3.5 rating, timestamp_ntz'2020-01-01' rating_ts, 'a' src_file, 1L src_line, 0L ts, now() landed_at")
+    assert "landed_at" not in plan_text(load_ratings(kept, spark.createDataFrame([], TABLE_SCHEMAS["rating"])))
