@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reelhouse.functions.text import strip_ws
 from reelhouse.functions.values import mean_double, rounded_mean, tenths
 from reelhouse.operators.loading import assign_sequential_ids
-from reelhouse.session import staged
+from reelhouse.session import dealt, staged
 
 
 def movie_sums(ratings: DataFrame) -> DataFrame:
@@ -252,7 +252,7 @@ def genre_cooccurrence(movie_genre: DataFrame, genre: DataFrame) -> DataFrame:
 
 def user_genre_profile(rating: DataFrame, movie_genre: DataFrame, genre: DataFrame) -> DataFrame:
     j = rating.select("user_id", "movie_id", tenths(F.col("rating")).alias("t")).join(movie_genre, "movie_id")
-    agg = j.groupBy("user_id", "genre_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("t").alias("_s10"))
+    agg = dealt(j, "user_id", "genre_id").groupBy("user_id", "genre_id").agg(F.count(F.lit(1)).alias("ratings"), F.sum("t").alias("_s10"))
     return agg.join(genre, "genre_id").select(
         "user_id", "genre_name", "ratings", mean_double(F.col("_s10"), F.col("ratings")).alias("avg_rating")
     )

@@ -79,3 +79,12 @@ def staged(df, label: str):
     path = new_run_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def dealt(df, *keys: str):
+    """``df`` dealt by ``keys`` to all shuffle partitions of the session, before an aggregation by these keys.
+
+    For keys that hardly ever repeat within a task. Summing them before the shuffle would
+    hold nearly every row of the task in memory and shrink nothing.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

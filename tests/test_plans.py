@@ -1,6 +1,7 @@
 """Plan shape: no all-pairs joins in matching, Python only where it must run."""
 
 import os
+import re
 
 from reelhouse.plans.context import Run
 
@@ -58,3 +59,14 @@ def test_only_stored_columns_are_numbered(spark):
 
     kept = spark.sql("SELECT 1L user_id, 2L movie_id, 3.5 rating, timestamp_ntz'2020-01-01' rating_ts, 'a' src_file, 1L src_line, 0L ts, now() landed_at")
     assert "landed_at" not in plan_text(load_ratings(kept, spark.createDataFrame([], TABLE_SCHEMAS["rating"])))
+
+
+def test_rows_with_hardly_repeated_keys_are_shuffled_before_they_are_summed(spark, data_dir):
+    from reelhouse.operators import reports
+
+    run = Run(spark, os.path.join(data_dir, "sf0.001"))
+    for df, keys in (
+        (reports.user_genre_profile(run.rating, run.movie_genre, run.genre), ("user_id", "genre_id")),
+    ):
+        shuffle = rf"Exchange hashpartitioning\({keys[0]}#\d+L?, {keys[1]}#\d+L?, \d+\), (\w+)"
+        assert re.findall(shuffle, plan_text(df)) == ["REPARTITION_BY_NUM"]
