@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from reelhouse.functions.text import is_blank
 from reelhouse.functions.values import epoch_to_timestamp_ntz, rating_in_range, to_rating
+from reelhouse.session import dealt
 
 MAX_TITLE_CHARS = 300
 
@@ -220,7 +221,8 @@ def movie_line_fates(movies: DataFrame, kept: DataFrame) -> DataFrame:
 def rating_line_fates(ratings: DataFrame, kept_movies: DataFrame, kept: DataFrame) -> DataFrame:
     """The same for rating lines. Lines are summed by file and movie before their movie is looked up."""
     ok = (~_any_broken([r for r in rating_rules() if r[0] != "unknown_movie"])).cast("int")
-    lines = ratings.groupBy("src_file", "src_line").agg(F.count("*").alias("landed"), F.max(ok).alias("valid"), F.max("movie_id").alias("movie_id"))
+    landed = dealt(ratings.select("src_file", "src_line", "movie_id", ok.alias("valid")), "src_file", "src_line")
+    lines = landed.groupBy("src_file", "src_line").agg(F.count("*").alias("landed"), F.max("valid").alias("valid"), F.max("movie_id").alias("movie_id"))
     summed = lines.groupBy("src_file", "movie_id").agg(F.sum("landed").alias("landed"), F.count("*").alias("lines"), F.sum("valid").alias("valid"))
     return _per_file(_with_known_movie(summed, kept_movies).withColumn("valid", F.when(F.col("_known"), F.col("valid")).otherwise(0)), kept)
 

@@ -62,11 +62,12 @@ def test_only_stored_columns_are_numbered(spark):
 
 
 def test_rows_with_hardly_repeated_keys_are_shuffled_before_they_are_summed(spark, data_dir):
-    from reelhouse.operators import reports
+    from reelhouse.operators import cleaning, reports
 
     run = Run(spark, os.path.join(data_dir, "sf0.001"))
     for df, keys in (
         (reports.user_genre_profile(run.rating, run.movie_genre, run.genre), ("user_id", "genre_id")),
+        (cleaning.rating_line_fates(run.ratings, run.kept_movies, run.kept_lines), ("src_file", "src_line")),
     ):
         shuffle = rf"Exchange hashpartitioning\({keys[0]}#\d+L?, {keys[1]}#\d+L?, \d+\), (\w+)"
         assert re.findall(shuffle, plan_text(df)) == ["REPARTITION_BY_NUM"]
