@@ -27,10 +27,15 @@ TOLERANCE = 1e-6
 MAX_STEPS = 500
 
 
-def _through_users(pairs: DataFrame, pull: float, **amounts: Column) -> DataFrame:
-    """Each amount summed per user, divided by the user's ratings plus ``pull``, and summed over each movie's ratings."""
-    users = pairs.groupBy("user_id").agg(*[(F.sum(a) / (F.sum("n") + pull)).alias(name) for name, a in amounts.items()])
-    back = pairs.select("user_id", "movie_id", "n").join(users, "user_id").groupBy("movie_id")
+def _through_users(pairs: DataFrame, pull: float, steps: DataFrame | None = None, **amounts: Column) -> DataFrame:
+    """Each amount summed per user, divided by the user's ratings plus ``pull``, and summed over each movie's ratings.
+
+    Amounts may use the columns of ``steps``, a row per movie. Users and movies have one row
+    each, so tasks hash them and stream the pairs, which need no sorting then.
+    """
+    given = pairs if steps is None else pairs.join(steps.hint("shuffle_hash"), "movie_id")
+    users = given.groupBy("user_id").agg(*[(F.sum(a) / (F.sum("n") + pull)).alias(name) for name, a in amounts.items()])
+    back = pairs.select("user_id", "movie_id", "n").join(users.hint("shuffle_hash"), "user_id").groupBy("movie_id")
     return back.agg(*[F.sum(F.col("n") * F.col(name)).alias(name) for name in amounts])
 
 
@@ -59,7 +64,7 @@ def movie_offsets(rating: DataFrame, pull: float = PULL, tolerance: float = TOLE
     while error is not None and error > tolerance:
         if steps == MAX_STEPS:
             raise RuntimeError(f"movie offsets are still {error} off after {steps} steps")
-        back = _through_users(pairs.join(state.select("movie_id", "step"), "movie_id"), pull, back=F.col("n") * F.col("step"))
+        back = _through_users(pairs, pull, state.select("movie_id", "step"), back=F.col("n") * F.col("step"))
         turned = state.join(back, "movie_id").withColumn("turned", F.col("factor") * F.col("step") - F.col("back")).drop("back")
         turned = staged(turned, "movie-offsets")
         length = before / turned.agg(F.sum(F.col("step") * F.col("turned"))).first()[0]

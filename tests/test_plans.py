@@ -71,3 +71,14 @@ def test_rows_with_hardly_repeated_keys_are_shuffled_before_they_are_summed(spar
     ):
         shuffle = rf"Exchange hashpartitioning\({keys[0]}#\d+L?, {keys[1]}#\d+L?, \d+\), (\w+)"
         assert re.findall(shuffle, plan_text(df)) == ["REPARTITION_BY_NUM"]
+
+
+def test_ranking_streams_pairs_past_users_and_movies(spark):
+    from pyspark.sql import functions as F
+
+    from reelhouse.operators.ranking import _through_users
+
+    pairs = spark.createDataFrame([(1, 2, 1)], "user_id long, movie_id long, n long")
+    steps = spark.createDataFrame([(2, 0.5)], "movie_id long, step double")
+    text = plan_text(_through_users(pairs, 10.0, steps, back=F.col("n") * F.col("step")))
+    assert "SortMergeJoin" not in text and text.count("ShuffledHashJoin") == 2
