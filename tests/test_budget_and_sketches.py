@@ -3,10 +3,11 @@
 import random
 from decimal import Decimal
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from compare import rows_of_spark
-from reelhouse.operators import budget, factorization, sketches
+from reelhouse.operators import budget, factorization, recommending, sketches
 from reelhouse.plans.budget import match_with_history
 from reelhouse.plans.warehouse import new_warehouse
 
@@ -131,3 +132,19 @@ def test_every_unrated_movie_is_ranked(spark):
     best = factorization.best_unrated(model, rating, best=2).collect()
     for u in range(30):
         assert sorted(r.prediction for r in best if r.user_id == u) == sorted(r.prediction for r in every if r.user_id == u)[-2:]
+
+
+def test_best_movies_are_exact_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommending, "USERS", 40)
+    monkeypatch.setattr(recommending, "MOVIES", 70)
+    monkeypatch.setattr(recommending, "TILE", 16)
+    rng = np.random.default_rng(3)
+    u, v = [(rng.random((n, 3)) * rng.random((n, 1))).astype(np.float32) for n in (90, 200)]
+    v[100:150] = v[:50]  # equal scores, which the smaller number wins
+    seen = {(i, int(j)) for i in range(1, 81) for j in rng.integers(1, 201, i)}
+    users, items = [spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(side, 1)], f"{name} int, features array<float>") for side, name in ((u, "user"), (v, "item"))]
+    got = recommending.best_unseen(users, items, spark.createDataFrame(sorted(seen), "user int, item int"), 7).collect()
+    for i in range(1, 91):
+        score = recommending._products(np.repeat(u[i - 1 : i], 200, axis=0), v)
+        want = sorted((-float(score[j - 1]), j) for j in range(1, 201) if (i, j) not in seen)[:7]
+        assert [(-r.prediction, r.item) for r in sorted(got, key=lambda r: r.place) if r.user == i] == want
