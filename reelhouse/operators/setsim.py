@@ -25,7 +25,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelhouse.session import cut
+from reelhouse.session import cut, dealt
 
 # Records in one block: a task holds two blocks.
 BLOCK = 32768
@@ -100,7 +100,7 @@ def _meetings(
         return pairs.filter(pc.less_equal(pairs[left_key], pairs[right_key])) if meeting[0].as_py() in halved else pairs
 
     kinds = [f"`{k}` {side.schema[k].dataType.simpleString()}" for k, side in ((left_key, left), (right_key, right))]
-    return x.groupBy("_x").cogroup(y.groupBy("_y")).applyInArrow(compare, ", ".join([*kinds, "jaccard double"]))
+    return dealt(x, "_x").groupBy("_x").cogroup(dealt(y, "_y").groupBy("_y")).applyInArrow(compare, ", ".join([*kinds, "jaccard double"]))
 
 
 def similar_pairs(
