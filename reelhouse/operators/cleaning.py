@@ -167,8 +167,8 @@ def clean_ratings(ratings: DataFrame, kept_movies: DataFrame) -> DataFrame:
 def ratings_awaiting_movie(ratings: DataFrame, kept_movies: DataFrame) -> DataFrame:
     """Whole landed lines with no other fault than an unknown movie, each once."""
     rules = [r for r in rating_rules() if r[0] != "unknown_movie"]
-    lines = ratings.where(~_any_broken(rules)).dropDuplicates(["src_file", "src_line"])
-    return lines.join(kept_movies.select("movie_id"), "movie_id", "left_anti").select(ratings.columns)
+    waiting = ratings.where(~_any_broken(rules)).join(kept_movies.select("movie_id"), "movie_id", "left_anti")
+    return waiting.dropDuplicates(["src_file", "src_line"]).select(ratings.columns)
 
 
 def ignored_rating_corrections(ratings: DataFrame, kept_movies: DataFrame, kept: DataFrame) -> DataFrame:
